@@ -96,3 +96,8 @@ def runner_spine(spark: SparkSession, source_dir: str) -> DataFrame:
 def horse_window() -> Window:
     """Start-ordered window over each horse's runs."""
     return Window.partitionBy("horse_id").orderBy(*START_ORDER)
+
+
+# Start order reversed, for passes that read later rows.
+REVERSE_START_ORDER = [F.col("race_date").desc(), F.col("start_ts").desc_nulls_last(), F.col("race_key").desc(),
+                       F.col("horse_no").desc()]
