@@ -19,14 +19,12 @@ from pyspark.sql import functions as F
 
 from formbook.operators import contest, history
 from formbook.operators.joins import attach_payouts
-from formbook.plans.spine import REVERSE_START_ORDER, START_ORDER, spine
+from formbook.plans.spine import reverse_start_order, spine, start_order, within_day_order
 from formbook.plans.staging import staged
 
 KEY = ["race_key", "horse_no"]
 H = "horse_id"
 RACE = "race_key"
-O = START_ORDER
-WITHIN_DAY = [F.col("start_ts").asc_nulls_first(), F.col("race_key").asc(), F.col("horse_no").asc()]
 
 # Weights of the fixed-weight lag score: least-squares weights of placing on the three previous starts.
 LAG_SCORE_WEIGHTS = (0.2927557, 0.14651419, 0.10043724)
@@ -74,7 +72,7 @@ def runner_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- career record
 
 def prior_record_of(sp: DataFrame) -> DataFrame:
-    rec = history.prior_record(H, O)
+    rec = history.prior_record(H, start_order())
     return by_horse(sp).select(*KEY, *[c.alias(n) for n, c in rec.items()])
 
 
@@ -84,7 +82,7 @@ def prior_record(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def previous_starts_of(sp: DataFrame) -> DataFrame:
-    lags = history.lag_features(H, O, {"position": "position", "distance": "result_distance", "idm": "result_idm"}, 3)
+    lags = history.lag_features(H, start_order(), {"position": "position", "distance": "result_distance", "idm": "result_idm"}, 3)
     return by_horse(sp).select(*KEY, *[c.alias(n) for n, c in lags.items()])
 
 
@@ -94,8 +92,8 @@ def previous_starts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def form_flags_of(sp: DataFrame) -> DataFrame:
-    rec = history.prior_record(H, O)
-    lags = history.lag_features(H, O, {"position": "position", "interference": "interference", "rest": "rest_reason"}, 3)
+    rec = history.prior_record(H, start_order())
+    lags = history.lag_features(H, start_order(), {"position": "position", "interference": "interference", "rest": "rest_reason"}, 3)
     df = by_horse(sp).select(*KEY, *[c.alias(n) for n, c in {**rec, **lags}.items()])
     p = [F.col(f"position_{k}") for k in (1, 2, 3)]
     excused = F.lit(False)
@@ -116,7 +114,7 @@ def form_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def win_place_streaks_of(sp: DataFrame) -> DataFrame:
-    df = history.with_streaks(by_horse(sp), H, O, {"win_streak": _won(), "place_streak": _placed()})
+    df = history.with_streaks(by_horse(sp), H, start_order(), {"win_streak": _won(), "place_streak": _placed()})
     return df.select(*KEY, "win_streak", "place_streak")
 
 
@@ -126,11 +124,11 @@ def win_place_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def days_since_previous_of(sp: DataFrame) -> DataFrame:
-    ds = history.days_since(H, O, "race_date", 3)
+    ds = history.days_since(H, start_order(), "race_date", 3)
     return by_horse(sp).select(
         *KEY, *[c.alias(n) for n, c in ds.items()],
-        history.change_since_last(H, O, "body_weight").cast("int").alias("weight_change"),
-        history.change_since_last(H, O, "distance").cast("int").alias("distance_change"),
+        history.change_since_last(H, start_order(), "body_weight").cast("int").alias("weight_change"),
+        history.change_since_last(H, start_order(), "distance").cast("int").alias("distance_change"),
     )
 
 
@@ -140,7 +138,7 @@ def days_since_previous(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def prior_earnings_of(sp: DataFrame) -> DataFrame:
-    w = history.prior_frame(H, O)
+    w = history.prior_frame(H, start_order())
     prize = F.coalesce(F.col("prize"), F.lit(0.0))
     runs = F.count(F.lit(1)).over(w)
     to_date = F.coalesce(F.sum(prize).over(w), F.lit(0.0))
@@ -160,7 +158,7 @@ def prior_earnings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def recent_place_rate_of(sp: DataFrame) -> DataFrame:
     horse = by_horse(sp).select(*KEY, "jockey_id", "race_date", "start_ts", "position",
-                                history.recent_rate(H, O, _placed(), 5, "fixed").alias("horse_place_rate_last5"))
+                                history.recent_rate(H, start_order(), _placed(), 5, "fixed").alias("horse_place_rate_last5"))
     jockey = jockey_recent_rate(horse, 5)
     return jockey.select(*KEY, "horse_place_rate_last5", "jockey_place_rate_last5")
 
@@ -169,8 +167,8 @@ def jockey_recent_rate(df: DataFrame, n: int) -> DataFrame:
     """Rider place rate over the rider's last n earlier rides, divided by the rides found (skew-safe)."""
     J = "jockey_id"
     rides = df.filter(F.col(J).isNotNull())
-    rides = history.sequence_numbers(rides, J, "race_date", WITHIN_DAY, "_seq")
-    rides = history.prior_totals(rides, J, "race_date", WITHIN_DAY, {"_cum_places": F.when(_placed(), 1).otherwise(0)})
+    rides = history.sequence_numbers(rides, J, "race_date", within_day_order(), "_seq")
+    rides = history.prior_totals(rides, J, "race_date", within_day_order(), {"_cum_places": F.when(_placed(), 1).otherwise(0)})
     rides = history.trailing_sum(rides, J, "_seq", {"_last_places": None}, {"_last_places": "_cum_places"}, n)
     found = F.least(F.col("_seq") - 1, F.lit(n))
     rides = rides.select(*KEY, F.when(found > 0, F.col("_last_places") / found).alias(f"jockey_place_rate_last{n}"))
@@ -185,7 +183,7 @@ def recent_place_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 def prior_record_by_context_of(sp: DataFrame) -> DataFrame:
     cols = []
     for ctx, name in (("venue", "venue"), ("surface", "surface"), ("distance_band", "band")):
-        w = Window.partitionBy(H, ctx).orderBy(*O).rowsBetween(Window.unboundedPreceding, -1)
+        w = Window.partitionBy(H, ctx).orderBy(*start_order()).rowsBetween(Window.unboundedPreceding, -1)
         today = F.col(ctx).isNotNull()
         runs = F.when(today, F.count(F.lit(1)).over(w)).otherwise(0)
         places = F.when(today, F.coalesce(F.sum(F.when(_placed(), 1).otherwise(0)).over(w), F.lit(0))).otherwise(0)
@@ -204,7 +202,7 @@ def trainer_strict_prior_record_of(sp: DataFrame) -> DataFrame:
     instant = F.coalesce(F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts), F.lit(0))
     df = sp.select(*KEY, T, "race_date", "start_ts", "position")
     known = history.prior_totals(
-        df.filter(F.col(T).isNotNull()), T, "race_date", WITHIN_DAY,
+        df.filter(F.col(T).isNotNull()), T, "race_date", within_day_order(),
         {"trainer_prior_runs": F.lit(1), "trainer_prior_wins": F.when(_won(), 1).otherwise(0),
          "trainer_prior_places": F.when(_placed(), 1).otherwise(0)},
         instant=instant,
@@ -223,11 +221,11 @@ def trainer_strict_prior_record(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def horse_jockey_partnership_of(sp: DataFrame) -> DataFrame:
-    pw = Window.partitionBy(H, "jockey_id").orderBy(*O).rowsBetween(Window.unboundedPreceding, -1)
+    pw = Window.partitionBy(H, "jockey_id").orderBy(*start_order()).rowsBetween(Window.unboundedPreceding, -1)
     has_j = F.col("jockey_id").isNotNull()
     runs = F.when(has_j, F.count(F.lit(1)).over(pw)).otherwise(0).cast("int")
     places = F.when(has_j, F.coalesce(F.sum(F.when(_placed(), 1).otherwise(0)).over(pw), F.lit(0))).otherwise(0).cast("int")
-    last = F.lag("jockey_id", 1).over(history.entity_window(H, O))
+    last = F.lag("jockey_id", 1).over(history.entity_window(H, start_order()))
     df = by_horse(sp).select(*KEY, runs.alias("pair_runs"), places.alias("pair_places"),
                              F.coalesce(F.col("jockey_id") == last, F.lit(False)).alias("same_jockey_as_last"))
     return df.select(*KEY, "pair_runs", "pair_places",
@@ -242,8 +240,8 @@ def horse_jockey_partnership(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weight_vs_history_of(sp: DataFrame) -> DataFrame:
     bw = F.col("body_weight")
-    mean_all = history.prior_mean(H, O, bw)
-    mean_placed = history.prior_mean(H, O, bw, _placed())
+    mean_all = history.prior_mean(H, start_order(), bw)
+    mean_placed = history.prior_mean(H, start_order(), bw, _placed())
     df = by_horse(sp).select(*KEY, bw.alias("_bw"), mean_all.alias("_ma"), mean_placed.alias("_mp"))
 
     def diff(m):
@@ -265,8 +263,8 @@ def ever_placed_on_fast_track_of(sp: DataFrame) -> DataFrame:
     tv = F.col("track_variant")
     return by_horse(sp).select(
         *KEY,
-        history.ever_before(H, O, _placed() & (tv <= -10)).alias("placed_on_fast"),
-        history.ever_before(H, O, _placed() & (tv >= 10)).alias("placed_on_slow"),
+        history.ever_before(H, start_order(), _placed() & (tv <= -10)).alias("placed_on_fast"),
+        history.ever_before(H, start_order(), _placed() & (tv >= 10)).alias("placed_on_slow"),
     )
 
 
@@ -276,9 +274,9 @@ def ever_placed_on_fast_track(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def form_scores_of(sp: DataFrame) -> DataFrame:
-    rec = history.prior_record(H, O)
-    lags = history.lag_features(H, O, {"position": "position"}, 3)
-    last5 = history.recent_rate(H, O, _placed(), 5, "fixed")
+    rec = history.prior_record(H, start_order())
+    lags = history.lag_features(H, start_order(), {"position": "position"}, 3)
+    last5 = history.recent_rate(H, start_order(), _placed(), 5, "fixed")
     df = by_horse(sp).select(*KEY, rec["prior_runs"].alias("_runs"), rec["prior_places"].alias("_places"),
                              last5.alias("_last5"), *[c.alias(n) for n, c in lags.items()])
     career = F.coalesce(F.try_divide(F.col("_places").cast("double"), F.col("_runs")), F.lit(0.0))
@@ -369,7 +367,7 @@ def competitor_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def competitor_shares_of(sp: DataFrame) -> DataFrame:
-    last = by_horse(sp).select(*KEY, "sex", F.lag("position", 1).over(history.entity_window(H, O)).alias("_p1"))
+    last = by_horse(sp).select(*KEY, "sex", F.lag("position", 1).over(history.entity_window(H, start_order())).alias("_p1"))
     return last.select(*KEY, contest.others_share(RACE, F.col("sex") == "filly").alias("share_female"),
                        contest.others_share(RACE, F.col("_p1") <= 3).alias("share_placed_last"))
 
@@ -409,9 +407,9 @@ def _with_norm_position(sp: DataFrame) -> DataFrame:
 
 def rest_weighted_position_of(sp: DataFrame) -> DataFrame:
     df = by_horse(_with_norm_position(sp))
-    own_rest = F.datediff(F.col("race_date"), F.lag("race_date", 1).over(history.entity_window(H, O)))
+    own_rest = F.datediff(F.col("race_date"), F.lag("race_date", 1).over(history.entity_window(H, start_order())))
     df = df.withColumn("_w", F.when(own_rest > 0, 1.0 / own_rest))
-    value = history.rolling_weighted(H, O, F.col("norm_position"), F.col("_w"), 3)
+    value = history.rolling_weighted(H, start_order(), F.col("norm_position"), F.col("_w"), 3)
     return df.select(*KEY, value.alias("rest_weighted_position"))
 
 
@@ -423,8 +421,8 @@ def rest_weighted_position(spark: SparkSession, source_dir: str) -> DataFrame:
 def recency_weighted_position_of(sp: DataFrame, rate: float = 0.005, dmin: float | None = None) -> DataFrame:
     """Exponentially decaying weights by days elapsed; ``dmin`` is fitted once over all rows unless given."""
     df = by_horse(_with_norm_position(sp))
-    ds = history.days_since(H, O, "race_date", 3)
-    lags = history.lag_features(H, O, {"x": "norm_position"}, 3)
+    ds = history.days_since(H, start_order(), "race_date", 3)
+    lags = history.lag_features(H, start_order(), {"x": "norm_position"}, 3)
     df = df.select(*KEY, *[c.alias(n) for n, c in {**ds, **lags}.items()])
     if dmin is None:
         dmin = df.agg(F.min("days_since_1")).first()[0]
@@ -445,7 +443,7 @@ def recency_weighted_position(spark: SparkSession, source_dir: str) -> DataFrame
 
 def body_weight_interpolated_of(sp: DataFrame) -> DataFrame:
     df = history.with_interpolated(by_horse(sp.select(*KEY, H, "race_date", "start_ts", "result_body_weight")),
-                                   H, O, REVERSE_START_ORDER, "result_body_weight", "body_weight_filled")
+                                   H, start_order(), reverse_start_order(), "result_body_weight", "body_weight_filled")
     return df.select(*KEY, "body_weight_filled")
 
 

@@ -20,13 +20,16 @@ SPINE_COLUMNS = [
     "finish_time", "win_odds", "place_odds",
 ]
 
-# Start order of runners, shared by every history job.
-START_ORDER = [F.col("race_date").asc(), F.col("start_ts").asc_nulls_first(), F.col("race_key").asc(),
-               F.col("horse_no").asc()]
+def start_order() -> list[Column]:
+    """Start order of runners, shared by every history job: race_date, start_ts (nulls first),
+    race_key, horse_no."""
+    return [F.col("race_date").asc(), F.col("start_ts").asc_nulls_first(), F.col("race_key").asc(),
+            F.col("horse_no").asc()]
 
 
-def start_order() -> list[Column]:
-    return list(START_ORDER)
+def within_day_order() -> list[Column]:
+    """Start order inside one race day."""
+    return [F.col("start_ts").asc_nulls_first(), F.col("race_key").asc(), F.col("horse_no").asc()]
 
 
 def build_runner_spine(entries: DataFrame, cards: DataFrame, meetings: DataFrame, latest_master: DataFrame,
@@ -95,9 +98,10 @@ def runner_spine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def horse_window() -> Window:
     """Start-ordered window over each horse's runs."""
-    return Window.partitionBy("horse_id").orderBy(*START_ORDER)
+    return Window.partitionBy("horse_id").orderBy(*start_order())
 
 
-# Start order reversed, for passes that read later rows.
-REVERSE_START_ORDER = [F.col("race_date").desc(), F.col("start_ts").desc_nulls_last(), F.col("race_key").desc(),
-                       F.col("horse_no").desc()]
+def reverse_start_order() -> list[Column]:
+    """Start order reversed, for passes that read later rows."""
+    return [F.col("race_date").desc(), F.col("start_ts").desc_nulls_last(), F.col("race_key").desc(),
+            F.col("horse_no").desc()]
