@@ -174,28 +174,36 @@ def sequence_numbers(df: DataFrame, entity: str, day: str, within_day: Sequence[
 
 
 def prior_totals(df: DataFrame, entity: str, day: str, within_day: Sequence[Column],
-                 measures: Mapping[str, Column], instant: Column | None = None) -> DataFrame:
-    """Add the sum of each measure over the entity's earlier rows.
+                 measures: Mapping[str, Column], instant: Column | None = None,
+                 maxima: Mapping[str, Column] | None = None) -> DataFrame:
+    """Add the sum of each measure (and the max of each ``maxima`` value) over the entity's earlier rows.
 
     With ``instant`` (a number ordering rows inside the day), rows sharing an instant never see
     each other; otherwise the order is the total order ``within_day``.  The entity is split by
-    day, so a hot entity never sits in one task.
+    day: per-(entity, day) partial results run over the short per-day table, so a hot entity
+    never sits in one task.  Sums default to 0 and maxima to null when nothing came before.
     """
-    names = list(measures)
-    base = df.select("*", *[F.coalesce(m, F.lit(0)).alias(f"_m_{k}") for k, m in measures.items()])
-    daily = base.groupBy(entity, day).agg(*[F.sum(f"_m_{k}").alias(f"_d_{k}") for k in names])
+    maxima = dict(maxima or {})
+    names, mnames = list(measures), list(maxima)
+    base = df.select("*", *[F.coalesce(m, F.lit(0)).alias(f"_m_{k}") for k, m in measures.items()],
+                     *[m.alias(f"_x_{k}") for k, m in maxima.items()])
+    daily = base.groupBy(entity, day).agg(*[F.sum(f"_m_{k}").alias(f"_d_{k}") for k in names],
+                                          *[F.max(f"_x_{k}").alias(f"_dx_{k}") for k in mnames], F.lit(1).alias("_one"))
     dw = Window.partitionBy(entity).orderBy(day).rowsBetween(UNBOUNDED, -1)
-    daily = daily.select(entity, day, *[F.coalesce(F.sum(f"_d_{k}").over(dw), F.lit(0)).alias(f"_o_{k}") for k in names])
+    daily = daily.select(entity, day, *[F.coalesce(F.sum(f"_d_{k}").over(dw), F.lit(0)).alias(f"_o_{k}") for k in names],
+                         *[F.max(f"_dx_{k}").over(dw).alias(f"_ox_{k}") for k in mnames])
     if instant is None:
         iw = Window.partitionBy(entity, day).orderBy(*within_day).rowsBetween(UNBOUNDED, -1)
     else:
         base = base.withColumn("_inst", instant)
         iw = Window.partitionBy(entity, day).orderBy("_inst").rangeBetween(UNBOUNDED, -1)
-    base = base.select("*", *[F.coalesce(F.sum(f"_m_{k}").over(iw), F.lit(0)).alias(f"_w_{k}") for k in names])
+    base = base.select("*", *[F.coalesce(F.sum(f"_m_{k}").over(iw), F.lit(0)).alias(f"_w_{k}") for k in names],
+                       *[F.max(f"_x_{k}").over(iw).alias(f"_wx_{k}") for k in mnames])
     out = base.join(daily, [entity, day], "left")
     return out.select(
         *[c for c in df.columns],
         *[(F.col(f"_o_{k}") + F.col(f"_w_{k}")).alias(k) for k in names],
+        *[F.greatest(F.col(f"_ox_{k}"), F.col(f"_wx_{k}")).alias(k) for k in mnames],
     )
 
 
