@@ -387,3 +387,21 @@ def stage_combination_odds(spark: SparkSession, source_dir: str) -> DataFrame:
 def stage_weather_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed hourly station weather, newest download per station-hour."""
     return staged(spark, source_dir).weather_hourly()
+
+
+# --------------------------------------------------------------------------- preferred raw rows
+
+def preferred_results(race_results: DataFrame) -> DataFrame:
+    """The raw result row that staging keeps for each runner (same preference as ``build_results``)."""
+    k = race_results.withColumn("_rk", key_of(*RACE_KEY_PARTS)).withColumn("_hn", clean("horse_no"))
+    k = k.filter(F.col("_rk").isNotNull() & F.col("_hn").isNotNull())
+    order = [prefer_filled(clean("idm")), *desc_text(clean("file_name"), clean("finish_time"), clean("win_odds"))]
+    return keep_first(k, ["_rk", "_hn"], order).drop("_rk", "_hn")
+
+
+def preferred_weather(weather_hourly: DataFrame) -> DataFrame:
+    """The raw weather row that staging keeps for each station-hour (newest download, then record id)."""
+    k = weather_hourly.withColumn("_st", clean("station")).withColumn("_ts", local_timestamp("observed_at"))
+    k = k.filter(F.col("_st").isNotNull() & F.col("_ts").isNotNull())
+    order = desc_text(local_timestamp("downloaded_at"), "record_id")
+    return keep_first(k, ["_st", "_ts"], order).drop("_st", "_ts")
