@@ -405,3 +405,30 @@ def preferred_weather(weather_hourly: DataFrame) -> DataFrame:
     k = k.filter(F.col("_st").isNotNull() & F.col("_ts").isNotNull())
     order = desc_text(local_timestamp("downloaded_at"), "record_id")
     return keep_first(k, ["_st", "_ts"], order).drop("_st", "_ts")
+
+
+# What stage_payouts_long returns, stated in plain SQL over the race_payouts table.
+PAID_RUNNERS_SQL = r"""
+WITH keyed AS (
+  SELECT trim(venue, ' 　') || trim(year, ' 　') || trim(meeting, ' 　') || trim(day, ' 　') || trim(race_no, ' 　') AS race_key,
+         win, place
+  FROM race_payouts
+  WHERE nullif(trim(venue, ' 　'), '') IS NOT NULL AND nullif(trim(year, ' 　'), '') IS NOT NULL
+    AND nullif(trim(meeting, ' 　'), '') IS NOT NULL AND nullif(trim(day, ' 　'), '') IS NOT NULL
+    AND nullif(trim(race_no, ' 　'), '') IS NOT NULL
+),
+slots AS (
+  SELECT race_key, 'win' AS bet_type, unnest(win) AS slot FROM keyed
+  UNION ALL
+  SELECT race_key, 'place' AS bet_type, unnest(place) AS slot FROM keyed
+),
+parsed AS (
+  SELECT race_key, bet_type, nullif(trim(substring(slot, 1, 2), ' 　'), '') AS horse_no,
+         try_cast(trim(substring(slot, 3, 7)) AS INTEGER) AS payout
+  FROM slots
+)
+SELECT race_key, bet_type, horse_no, max(payout) AS payout
+FROM parsed
+WHERE horse_no IS NOT NULL AND horse_no <> '00' AND payout IS NOT NULL
+GROUP BY race_key, bet_type, horse_no
+"""
