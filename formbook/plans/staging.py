@@ -432,3 +432,29 @@ FROM parsed
 WHERE horse_no IS NOT NULL AND horse_no <> '00' AND payout IS NOT NULL
 GROUP BY race_key, bet_type, horse_no
 """
+
+
+# What stage_odds_long returns, stated in plain SQL over the race_odds table.
+RUNNER_ODDS_SQL = r"""
+WITH keyed AS (
+  SELECT trim(venue, ' 　') || trim(year, ' 　') || trim(meeting, ' 　') || trim(day, ' 　') || trim(race_no, ' 　') AS race_key,
+         nullif(trim(file_name, ' 　'), '') AS file_name, win, place
+  FROM race_odds
+  WHERE nullif(trim(venue, ' 　'), '') IS NOT NULL AND nullif(trim(year, ' 　'), '') IS NOT NULL
+    AND nullif(trim(meeting, ' 　'), '') IS NOT NULL AND nullif(trim(day, ' 　'), '') IS NOT NULL
+    AND nullif(trim(race_no, ' 　'), '') IS NOT NULL
+),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY race_key ORDER BY file_name DESC NULLS LAST) AS rn FROM keyed
+  ) WHERE rn = 1
+),
+slots AS (
+  SELECT race_key, win, place, unnest(range(1, greatest(len(win), len(place)) + 1)) AS i FROM latest
+)
+SELECT race_key, lpad(CAST(i AS VARCHAR), 2, '0') AS horse_no,
+       try_cast(nullif(trim(win[i], ' 　'), '') AS DOUBLE) AS win_odds,
+       try_cast(nullif(trim(place[i], ' 　'), '') AS DOUBLE) AS place_odds
+FROM slots
+WHERE nullif(trim(win[i], ' 　'), '') IS NOT NULL OR nullif(trim(place[i], ' 　'), '') IS NOT NULL
+"""
