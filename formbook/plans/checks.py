@@ -189,3 +189,14 @@ def unmapped_references(spark: SparkSession, source_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _distinct_runner_keys_sql(table: str) -> str:
+    parts = " || ".join(f"trim({c}, ' 　')" for c in RACE_KEY_PARTS)
+    filled = " AND ".join(f"nullif(trim({c}, ' 　'), '') IS NOT NULL" for c in (*RACE_KEY_PARTS, "horse_no"))
+    return (f"SELECT '{table}' AS feed, {parts} AS race_key, trim(horse_no, ' 　') AS horse_no, count(*) AS n_versions "
+            f"FROM (SELECT DISTINCT * FROM {table}) WHERE {filled} GROUP BY 1, 2, 3 HAVING count(*) > 1")
+
+
+# What conflicting_duplicates returns, stated in plain SQL over the results and late-information tables.
+CONFLICTING_RUNNER_KEYS_SQL = _distinct_runner_keys_sql("race_results") + "\nUNION ALL\n" + _distinct_runner_keys_sql("late_info")
