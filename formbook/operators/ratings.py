@@ -182,17 +182,28 @@ def rate_in_waves(entries: DataFrame, contest: str, entity: str, rank: str, wave
         n_waves = max(n_waves, row["wave"])
         if row["prev_wave"] is not None:
             needs.setdefault(row["wave"], set()).add(row["prev_wave"])
+    # Consecutive waves whose entrants' previous contests all lie before the first of them are
+    # independent of each other, so they are rated together in one job.
+    batches, start = [], 1
     for w in range(1, n_waves + 1):
-        part = base.filter(F.col("wave") == w)
-        if needs.get(w):
-            prev = spark.read.parquet(*[f"{workdir}/rated/wave={k}" for k in sorted(needs[w])]).select(
+        if any(p >= start for p in needs.get(w, ())):
+            batches.append((start, w - 1))
+            start = w
+    if n_waves:
+        batches.append((start, n_waves))
+    batch_of = {w: i for i, (lo, hi) in enumerate(batches) for w in range(lo, hi + 1)}
+    for i, (lo, hi) in enumerate(batches):
+        part = base.filter(F.col("wave").between(lo, hi))
+        wanted = sorted({batch_of[p] for w in range(lo, hi + 1) for p in needs.get(w, ())})
+        if wanted:
+            prev = spark.read.parquet(*[f"{workdir}/rated/batch={k}" for k in wanted]).select(
                 F.col("contest").alias("prev_contest"), "entity", F.col("mu_after").alias("mu"),
                 F.col("sigma_after").alias("sigma"))
             part = part.join(prev, ["prev_contest", "entity"], "left")
         else:
             part = part.select("*", F.lit(None).cast("double").alias("mu"), F.lit(None).cast("double").alias("sigma"))
-        part.groupBy("contest").applyInPandas(_rate_group, RATED_SCHEMA).coalesce(1) \
-            .write.mode("errorifexists").parquet(f"{workdir}/rated/wave={w}")
+        part.groupBy("contest").applyInPandas(_rate_group, RATED_SCHEMA) \
+            .write.mode("errorifexists").parquet(f"{workdir}/rated/batch={i}")
     if n_waves == 0:
         return spark.createDataFrame([], RATED_SCHEMA)
-    return spark.read.schema(RATED_SCHEMA + ", wave int").parquet(f"{workdir}/rated").drop("wave")
+    return spark.read.schema(RATED_SCHEMA + ", batch int").parquet(f"{workdir}/rated").drop("batch")
