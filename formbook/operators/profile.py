@@ -21,19 +21,44 @@ def _value_counts_long(df: DataFrame, by: Sequence[str], cols: Mapping[str, Colu
     return long
 
 
+def _join_keys(a: DataFrame, b: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating null keys as equal (a null group is a group of its own)."""
+    b2 = b.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in b.columns])
+    cond = None
+    for k in keys:
+        c = a[k].eqNullSafe(b2[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return a.join(b2, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def _with_counts_before(vc: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Add ``_before`` (rows with a smaller value in the group), ``_n`` and ``_mean`` to a value-count
+    table.  Running counts use per-bucket totals (at most ``buckets`` rows per group) plus running
+    sums inside each value bucket, so no group's distinct values are sorted in one task."""
+    g = vc.groupBy(*keys).agg(F.sum("c").alias("_n"), (F.sum(F.col("v") * F.col("c")) / F.sum("c")).alias("_mean"),
+                              F.min("v").alias("_lo"), F.max("v").alias("_hi"))
+    vc = _join_keys(vc, g, keys)
+    width = (F.col("_hi") - F.col("_lo")) / buckets
+    vc = vc.withColumn("_bk", F.when(width > 0, F.least(F.floor((F.col("v") - F.col("_lo")) / width), F.lit(buckets - 1)))
+                       .otherwise(0).cast("int"))
+    tot = vc.groupBy(*keys, "_bk").agg(F.sum("c").alias("_bc"))
+    tot = tot.select(*keys, "_bk", F.coalesce(F.sum("_bc").over(
+        Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    vc = _join_keys(vc, tot, [*keys, "_bk"])
+    inner = Window.partitionBy(*keys, "_bk").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    return vc.withColumn("_before", F.col("_off") + F.coalesce(F.sum("c").over(inner), F.lit(0))) \
+             .drop("_lo", "_hi", "_bk", "_off")
+
+
 def describe_by(df: DataFrame, by: Sequence[str], cols: Mapping[str, Column],
-                quantiles: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
+                quantiles: Sequence[float] = (0.25, 0.5, 0.75), buckets: int = 4096) -> DataFrame:
     """Per (group, column): n, n_distinct, mean, sample sd, min, exact quartiles (linear
     interpolation between order statistics), max and range; all null when n = 0."""
     long = _value_counts_long(df, by, cols)
     keys = [*by, "column"]
     groups = long.groupBy(*keys).agg(F.count("v").alias("n"))
     vc = long.filter(F.col("v").isNotNull()).groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(*keys).orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    g = Window.partitionBy(*keys)
-    vc = vc.withColumn("_before", F.coalesce(F.sum("c").over(w), F.lit(0))) \
-           .withColumn("_n", F.sum("c").over(g)) \
-           .withColumn("_mean", F.sum(F.col("v") * F.col("c")).over(g) / F.col("_n"))
+    vc = _with_counts_before(vc, keys, buckets)
     aggs = [F.count(F.lit(1)).alias("n_distinct"), F.first("_mean").alias("mean"),
             F.sum(F.col("c") * (F.col("v") - F.col("_mean")) ** 2).alias("_ss"),
             F.min("v").alias("min"), F.max("v").alias("max")]
@@ -47,7 +72,7 @@ def describe_by(df: DataFrame, by: Sequence[str], cols: Mapping[str, Column],
         aggs += [F.max(F.when(in_lo, F.col("v"))).alias(f"_lo_{nm}"), F.max(F.when(in_hi, F.col("v"))).alias(f"_hi_{nm}"),
                  F.first(h - lo).alias(f"_fr_{nm}")]
     stats = vc.groupBy(*keys).agg(*aggs)
-    out = groups.join(stats, keys, "left")
+    out = _join_keys(groups, stats, keys, "left")
     cols_out = [*keys, "n", F.coalesce(F.col("n_distinct"), F.lit(0)).cast("long").alias("n_distinct"),
                 F.when(F.col("n") > 0, F.col("mean")).alias("mean"),
                 F.when(F.col("n") >= 2, F.sqrt(F.col("_ss") / (F.col("n") - 1))).alias("sd"), "min"]
