@@ -126,6 +126,7 @@ def match_quality(mu: np.ndarray, sigma: np.ndarray, beta: float = BETA) -> floa
 
 RATED_SCHEMA = ("contest string, entity string, mu_before double, sigma_before double, "
                 "mu_after double, sigma_after double")
+RATED_SCHEMA_COLUMNS = ["contest", "entity", "mu_before", "sigma_before", "mu_after", "sigma_after"]
 
 
 def _rate_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -159,7 +160,8 @@ def assign_waves(entries: DataFrame, contest: str, entity: str, order: Sequence[
     return sub.join(slots, [day, "_sub"]).select(contest, "wave")
 
 
-def rate_in_waves(entries: DataFrame, contest: str, entity: str, rank: str, wave: str, workdir: str) -> DataFrame:
+def rate_in_waves(entries: DataFrame, contest: str, entity: str, rank: str, wave: str, workdir: str,
+                  compact_every: int = 16) -> DataFrame:
     """Rate every contest wave by wave; returns (contest, entity, mu/sigma before and after).
 
     ``entries`` holds one row per (contest, entity) with its finishing rank and wave.  Each entry
@@ -192,11 +194,16 @@ def rate_in_waves(entries: DataFrame, contest: str, entity: str, rank: str, wave
     if n_waves:
         batches.append((start, n_waves))
     batch_of = {w: i for i, (lo, hi) in enumerate(batches) for w in range(lo, hi + 1)}
+    state, state_upto = None, -1   # compacted latest rating per entity, covering batches <= state_upto
     for i, (lo, hi) in enumerate(batches):
         part = base.filter(F.col("wave").between(lo, hi))
         wanted = sorted({batch_of[p] for w in range(lo, hi + 1) for p in needs.get(w, ())})
-        if wanted:
-            prev = spark.read.parquet(*[f"{workdir}/rated/batch={k}" for k in wanted]).select(
+        recent = [k for k in wanted if k > state_upto]
+        sources = [f"{workdir}/rated/batch={k}" for k in recent]
+        if state is not None and any(k <= state_upto for k in wanted):
+            sources.append(state)
+        if sources:
+            prev = spark.read.schema(RATED_SCHEMA).parquet(*sources).select(
                 F.col("contest").alias("prev_contest"), "entity", F.col("mu_after").alias("mu"),
                 F.col("sigma_after").alias("sigma"))
             part = part.join(prev, ["prev_contest", "entity"], "left")
@@ -204,6 +211,17 @@ def rate_in_waves(entries: DataFrame, contest: str, entity: str, rank: str, wave
             part = part.select("*", F.lit(None).cast("double").alias("mu"), F.lit(None).cast("double").alias("sigma"))
         part.groupBy("contest").applyInPandas(_rate_group, RATED_SCHEMA) \
             .write.mode("errorifexists").parquet(f"{workdir}/rated/batch={i}")
+        if (i + 1) % compact_every == 0:
+            # latest rating of every entity so far: the previous state plus the batches since it
+            paths = [f"{workdir}/rated/batch={k}" for k in range(state_upto + 1, i + 1)] + ([state] if state else [])
+            rows = spark.read.schema(RATED_SCHEMA).parquet(*paths)
+            latest = rows.join(base.select(F.col("contest"), F.col("entity"), F.col("wave").alias("_w")),
+                               ["contest", "entity"])
+            lw = Window.partitionBy("entity").orderBy(F.col("_w").desc())
+            latest = latest.withColumn("_r", F.row_number().over(lw)).filter("_r = 1").select(*RATED_SCHEMA_COLUMNS)
+            state = f"{workdir}/state/upto={i}"
+            latest.write.mode("errorifexists").parquet(state)
+            state_upto = i
     if n_waves == 0:
         return spark.createDataFrame([], RATED_SCHEMA)
     return spark.read.schema(RATED_SCHEMA + ", batch int").parquet(f"{workdir}/rated").drop("batch")

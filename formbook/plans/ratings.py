@@ -27,12 +27,12 @@ def _workdir(spark: SparkSession, source_dir: str, name: str) -> str:
     return RaceData.of(spark, source_dir).path(f"{name}_{uuid.uuid4().hex}")
 
 
-def skill_ratings_of(spark: SparkSession, sp: DataFrame, workdir: str) -> DataFrame:
+def skill_ratings_of(spark: SparkSession, sp: DataFrame, workdir: str, compact_every: int = 16) -> DataFrame:
     parts = _participants(sp)
     parts = parts.withColumn("_ts", F.coalesce(F.col("start_ts"), F.to_timestamp_ntz(F.col("race_date").cast("string"))))
     waves = ratings.assign_waves(parts, "race_key", "horse_id", ["race_date", "_ts"])
     entries = parts.join(waves, "race_key")
-    rated = ratings.rate_in_waves(entries, "race_key", "horse_id", "finish_rank", "wave", workdir)
+    rated = ratings.rate_in_waves(entries, "race_key", "horse_id", "finish_rank", "wave", workdir, compact_every)
     out = parts.join(rated.withColumnRenamed("contest", "race_key").withColumnRenamed("entity", "horse_id"),
                      ["race_key", "horse_id"])
     return out.select(*KEY, "horse_id", "mu_before", "sigma_before", "mu_after", "sigma_after",

@@ -1,6 +1,7 @@
 """Wave-parallel ratings equal a plain sequential rating loop over the same races."""
 
 import os
+import tempfile
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from formbook.plans.spine import spine
 
 def test_waves_equal_sequential_loop(spark, data_dir):
     d = os.path.join(data_dir, "sf0.001")
-    got = {(r.race_key, r.horse_no): (r.mu_after, r.sigma_after) for r in rating_jobs.skill_ratings(spark, d).collect()}
+    # compacting the rating state every two batches exercises the state path on a small sample
+    rated = rating_jobs.skill_ratings_of(spark, spine(spark, d), tempfile.mkdtemp(prefix="rating-waves-"), compact_every=2)
+    got = {(r.race_key, r.horse_no): (r.mu_after, r.sigma_after) for r in rated.collect()}
     rows = (spine(spark, d).filter(F.col("has_result") & F.col("position").isNotNull())
             .select("race_key", "horse_no", "horse_id", "race_date", "start_ts", "position").collect())
     races = {}
