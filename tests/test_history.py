@@ -64,3 +64,15 @@ def test_trainer_stablemates_do_not_see_each_other(spark):
     out = {(r.race_key, r.horse_no): r for r in features.trainer_strict_prior_record_of(df).collect()}
     assert out[("a", "01")].trainer_prior_runs == 0 and out[("a", "02")].trainer_prior_runs == 0
     assert out[("b", "01")].trainer_prior_runs == 2 and out[("b", "01")].trainer_prior_wins == 1
+
+
+def test_results_do_not_depend_on_row_order_or_partitions(spark, data_dir):
+    import os
+
+    from formbook.plans.spine import spine
+    sp = spine(spark, os.path.join(data_dir, "sf0.001"))
+    shuffled = sp.orderBy(F.rand(5)).repartition(7)
+    for job in (features.prior_record_of, features.form_flags_of, features.competitor_stats_of):
+        a = job(sp)
+        b = job(shuffled)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
