@@ -63,7 +63,9 @@ def betting_stats(spark: SparkSession, source_dir: str, threshold: float = THRES
 
 
 def betting_report(spark: SparkSession, source_dir: str, threshold: float = THRESHOLD) -> DataFrame:
-    """Betting statistics in long form for all runners and by month, season, year, band, age, grade, venue."""
+    """Betting statistics in long form for all runners and by month, season, year, band, age, grade, venue.
+
+    The report is stored once per run and exported beside it as a gzip CSV with a header."""
     df = scored_runners(spark, source_dir)
     d = F.col("race_date")
     slices = {
@@ -71,7 +73,11 @@ def betting_report(spark: SparkSession, source_dir: str, threshold: float = THRE
         "distance": F.col("distance_band"), "age": F.floor("age").cast("int"), "grade": F.col("grade"),
         "venue": F.col("venue"),
     }
-    return betting.betting_report(df, "p", "actual", "payout", threshold, slices)
+    report = betting.betting_report(df, "p", "actual", "payout", threshold, slices)
+    data = staged(spark, source_dir).data
+    stored = data.table(f"betting_report_{int(round(threshold * 1000))}", lambda: report)
+    data.export_csv(f"betting_report_{int(round(threshold * 1000))}_csv", stored)
+    return stored
 
 
 def threshold_sweep(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -54,3 +54,14 @@ class RaceData:
                 build().write.mode("overwrite").parquet(path)
                 _WRITTEN.add(path)
         return self.spark.read.parquet(path)
+
+    def export_csv(self, name: str, df: DataFrame, compression: str = "gzip") -> str:
+        """Write ``df`` once per run as a headered, compressed CSV report; returns its folder."""
+        path = self.path(name)
+        with _LOCK:
+            lock = self._locks.setdefault(name, threading.Lock())
+        with lock:
+            if path not in _WRITTEN:
+                df.write.mode("errorifexists").option("header", True).option("compression", compression).csv(path)
+                _WRITTEN.add(path)
+        return path
