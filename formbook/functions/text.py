@@ -96,3 +96,8 @@ def local_timestamp(c: str | Column) -> Column:
     pattern = r"^(\d{4})/(\d{1,2})/(\d{1,2}) (\d{1,2}):(\d{2}):(\d{2})$"
     part = [F.regexp_extract(t, pattern, i).try_cast("int") for i in range(1, 7)]
     return F.when(t.rlike(pattern), F.try_make_timestamp_ntz(*part))
+
+
+def local_time_text(ts: Column, offset: str = "+09:00") -> Column:
+    """A local start time as ISO text with its fixed UTC offset, e.g. '2020-01-05T10:25:00+09:00'."""
+    return F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"), F.lit(offset))

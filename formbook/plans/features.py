@@ -418,8 +418,11 @@ def rest_weighted_position(spark: SparkSession, source_dir: str) -> DataFrame:
     return rest_weighted_position_of(spine(spark, source_dir))
 
 
-def recency_weighted_position_of(sp: DataFrame, rate: float = 0.005, dmin: float | None = None) -> DataFrame:
-    """Exponentially decaying weights by days elapsed; ``dmin`` is fitted once over all rows unless given."""
+def recency_weighted_position_of(sp: DataFrame, rate: float = 0.005, dmin: float | None = None,
+                                 kernel: str = "exp") -> DataFrame:
+    """Weighted mean of the last three normalised positions by days elapsed: ``exp`` weights
+    exp(-rate * (d - dmin)), ``inverse`` weights 1 / (d - dmin + 1e-6).  ``dmin`` is fitted once over
+    all rows unless given, so training and scoring rows share it."""
     df = by_horse(_with_norm_position(sp))
     ds = history.days_since(H, start_order(), "race_date", 3)
     lags = history.lag_features(H, start_order(), {"x": "norm_position"}, 3)
@@ -428,7 +431,10 @@ def recency_weighted_position_of(sp: DataFrame, rate: float = 0.005, dmin: float
         dmin = df.agg(F.min("days_since_1")).first()[0]
     if dmin is None:
         return df.select(*KEY, F.lit(None).cast("double").alias("recency_weighted_position"))
-    w = [F.exp(F.lit(-rate) * (F.col(f"days_since_{k}") - F.lit(float(dmin)))) for k in (1, 2, 3)]
+    if kernel == "inverse":
+        w = [1.0 / (F.col(f"days_since_{k}") - F.lit(float(dmin)) + F.lit(1e-6)) for k in (1, 2, 3)]
+    else:
+        w = [F.exp(F.lit(-rate) * (F.col(f"days_since_{k}") - F.lit(float(dmin)))) for k in (1, 2, 3)]
     x = [F.col(f"x_{k}") for k in (1, 2, 3)]
     num = sum(wk * xk for wk, xk in zip(w, x))
     return df.select(*KEY, (num / sum(w)).alias("recency_weighted_position"))
@@ -535,3 +541,25 @@ def complete_races_of(sp: DataFrame, cards: DataFrame) -> DataFrame:
 def complete_races(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each race's eligible runners make up the whole declared field or more than half."""
     return complete_races_of(spine(spark, source_dir), staged(spark, source_dir).race_cards())
+
+
+# Columns that exist as a pre-race value and as the value known after the race, under one name.
+TIMED_COLUMNS = {
+    "body_weight": ("body_weight", "result_body_weight"),
+    "idm": ("entry_idm", "result_idm"),
+    "going": ("going_forecast", "result_going"),
+    "win_odds": ("late_win_odds", "win_odds"),
+    "place_odds": ("late_place_odds", "place_odds"),
+    "jockey_id": ("jockey_id", "result_jockey_id"),
+}
+
+
+def timing_view(sp: DataFrame, when: str) -> DataFrame:
+    """The spine with timed columns under the same names: ``before`` gives the values known before
+    the race (for scoring), ``after`` the actual values (for training on settled races)."""
+    if when not in ("before", "after"):
+        raise ValueError("when must be 'before' or 'after'")
+    i = 0 if when == "before" else 1
+    timed = {name: F.col(cols[i]) for name, cols in TIMED_COLUMNS.items()}
+    keep = [c for c in sp.columns if c not in timed and c not in {x for v in TIMED_COLUMNS.values() for x in v}]
+    return sp.select(*keep, *[c.alias(n) for n, c in timed.items()])

@@ -76,3 +76,24 @@ def test_results_do_not_depend_on_row_order_or_partitions(spark, data_dir):
         a = job(sp)
         b = job(shuffled)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_timing_views_share_column_names(spark, data_dir):
+    import os
+
+    from formbook.plans.spine import spine
+    sp = spine(spark, os.path.join(data_dir, "sf0.001"))
+    before, after = features.timing_view(sp, "before"), features.timing_view(sp, "after")
+    assert before.columns == after.columns
+    row = sp.filter(F.col("has_result")).select("race_key", "horse_no", "entry_idm", "result_idm").first()
+    key = (F.col("race_key") == row.race_key) & (F.col("horse_no") == row.horse_no)
+    assert before.filter(key).first().idm == row.entry_idm and after.filter(key).first().idm == row.result_idm
+
+
+def test_inverse_kernel_weights(spark, data_dir):
+    import os
+
+    from formbook.plans.spine import spine
+    sp = spine(spark, os.path.join(data_dir, "sf0.001"))
+    out = features.recency_weighted_position_of(sp, kernel="inverse").filter("recency_weighted_position is not null")
+    assert out.filter("recency_weighted_position < 0 or recency_weighted_position > 1").count() == 0
