@@ -200,3 +200,35 @@ def _distinct_runner_keys_sql(table: str) -> str:
 
 # What conflicting_duplicates returns, stated in plain SQL over the results and late-information tables.
 CONFLICTING_RUNNER_KEYS_SQL = _distinct_runner_keys_sql("race_results") + "\nUNION ALL\n" + _distinct_runner_keys_sql("late_info")
+
+
+def _trimmed(c: str) -> str:
+    return f"nullif(trim({c}, ' 　'), '')"
+
+
+# What field_size_mismatch returns, stated in plain SQL over the race card and entry tables.
+FIELD_SIZE_MISMATCH_SQL = f"""
+WITH keyed_cards AS (
+  SELECT {" || ".join(f"trim({c}, ' 　')" for c in RACE_KEY_PARTS)} AS race_key,
+         {_trimmed("race_date")} AS rd, {_trimmed("file_name")} AS fn, {_trimmed("start_time")} AS st,
+         {_trimmed("distance")} AS di, {_trimmed("field_size")} AS fs, {_trimmed("race_name")} AS rn
+  FROM race_cards
+  WHERE {" AND ".join(f"{_trimmed(c)} IS NOT NULL" for c in RACE_KEY_PARTS)}
+),
+cards AS (
+  SELECT race_key, try_cast(fs AS INTEGER) AS declared FROM (
+    SELECT *, row_number() OVER (PARTITION BY race_key ORDER BY rd DESC NULLS LAST, fn DESC NULLS LAST,
+           st DESC NULLS LAST, di DESC NULLS LAST, fs DESC NULLS LAST, rn DESC NULLS LAST) AS r
+    FROM keyed_cards
+  ) WHERE r = 1
+),
+entries AS (
+  SELECT DISTINCT {" || ".join(f"trim({c}, ' 　')" for c in RACE_KEY_PARTS)} AS race_key, trim(horse_no, ' 　') AS horse_no
+  FROM race_entries
+  WHERE {" AND ".join(f"{_trimmed(c)} IS NOT NULL" for c in (*RACE_KEY_PARTS, "horse_no"))}
+)
+SELECT c.race_key, c.declared, count(e.horse_no) AS counted
+FROM cards c LEFT JOIN entries e ON e.race_key = c.race_key
+GROUP BY c.race_key, c.declared
+HAVING c.declared IS NULL OR c.declared <> count(e.horse_no)
+"""
