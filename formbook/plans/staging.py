@@ -458,3 +458,26 @@ SELECT race_key, lpad(CAST(i AS VARCHAR), 2, '0') AS horse_no,
 FROM slots
 WHERE nullif(trim(win[i], ' 　'), '') IS NOT NULL OR nullif(trim(place[i], ' 　'), '') IS NOT NULL
 """
+
+
+# What stage_combination_odds returns, stated in plain SQL over the race_odds table.
+COMBINATION_ODDS_SQL = r"""
+WITH keyed AS (
+  SELECT trim(venue, ' 　') || trim(year, ' 　') || trim(meeting, ' 　') || trim(day, ' 　') || trim(race_no, ' 　') AS race_key,
+         nullif(trim(file_name, ' 　'), '') AS file_name, quinella, wide, trio
+  FROM race_odds
+  WHERE nullif(trim(venue, ' 　'), '') IS NOT NULL AND nullif(trim(year, ' 　'), '') IS NOT NULL
+    AND nullif(trim(meeting, ' 　'), '') IS NOT NULL AND nullif(trim(day, ' 　'), '') IS NOT NULL
+    AND nullif(trim(race_no, ' 　'), '') IS NOT NULL
+),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY race_key ORDER BY file_name DESC NULLS LAST) AS rn FROM keyed
+  ) WHERE rn = 1
+)
+SELECT race_key,
+       list_transform(quinella, lambda x: try_cast(nullif(trim(x, ' 　'), '') AS DOUBLE)) AS quinella,
+       list_transform(wide, lambda x: try_cast(nullif(trim(x, ' 　'), '') AS DOUBLE)) AS wide,
+       list_transform(trio, lambda x: try_cast(nullif(trim(x, ' 　'), '') AS DOUBLE)) AS trio
+FROM latest
+"""
