@@ -48,10 +48,15 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[at[0] : at[-1]], at - at[0]
 
 
+def lowered(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
 def split(texts: pa.Array, inside: np.ndarray) -> Words:
     """Runs of ``inside`` bytes in the texts, A-Z lower-cased; a word never crosses two texts."""
     data, offsets = bytes_of(texts)
-    data = _LOWER[data]
+    data = lowered(data)
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     inside = inside[data]
