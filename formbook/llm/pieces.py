@@ -18,7 +18,7 @@ SPACE = "▁"  #: stands for a space inside pieces
 MODEL_FILE = "piece_bpe_32k.model"
 UNKNOWN_PENALTY = 10.0  #: what a character without a piece scores below the lowest piece
 LONGEST_KEPT = 48  #: characters of a stretch whose ids are remembered
-MOST_KEPT = 1_000_000  #: stretches remembered by a Python worker
+MOST_KEPT = 200_000  #: stretches remembered by a Python worker
 
 
 class Pieces:

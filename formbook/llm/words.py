@@ -78,7 +78,7 @@ def hashes(words: Words) -> np.ndarray:
     return mix((total[words.ends] - total[words.starts]) * _powers(pow(_STEP, -1, 2**64), n)[words.starts])
 
 
-def slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
+def slices(texts: pa.Array, size: int = 1 << 18) -> Iterator[tuple[int, pa.Array]]:
     """The texts in runs of about ``size`` bytes (one text at least), with each run's first index.
 
     Work arrays are several times as large as the text they describe; short runs bound them.
