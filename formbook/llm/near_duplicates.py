@@ -8,7 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.llm import words
@@ -84,6 +84,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch], margins: bool) -> Iterator[pa
             close = np.flatnonzero((shared >= LEAST_SHARED) & (tree[step:] == tree[:-step]))
             close = close[close + step >= old]
             a, b = node[close], node[close + step]
+            if step == REACH:  # more rows may share as much: a row paired with itself says so
+                a, b, close = np.append(a, a), np.append(b, a), np.append(close, close)
             yield pa.record_batch([pa.array(x, k) for x, k in zip((np.minimum(a, b), np.maximum(a, b), shared[close]), kinds, strict=False)] + [pa.nulls(len(a), k) for k in kinds[3:]], names)
         tail = rows.slice(max(0, len(rows) - REACH))
     if margins and head is not None:
@@ -95,21 +97,28 @@ def _neighbours(batches: Iterator[pa.RecordBatch], margins: bool) -> Iterator[pa
 _PAIRS = "a long, b long, shared int, tree int, key binary, node long"
 
 
-def candidates(spark: SparkSession, sets: DataFrame) -> DataFrame:
-    """Pairs ``(a, b, shared)`` of ``sets(node, signature)`` that lie close in one of the sorted orders.
+def _keys(turn: int) -> Column:
+    """The sort keys of every order; each turn deals the signature's values to the orders anew."""
+    at = np.arange(TREES * DEPTH) if turn == 0 else np.random.default_rng(turn).permutation(TREES * DEPTH)
+    value = [F.substring("signature", int(i) * 4 + 1, 4) for i in at]
+    return F.array(*(F.struct(F.lit(t).alias("tree"), F.concat(*value[t * DEPTH : (t + 1) * DEPTH]).alias("key")) for t in range(TREES)))
 
-    Every order sorts the signatures by its own eight values over all partitions. A row is held
+
+def candidates(spark: SparkSession, sets: DataFrame, turn: int = 0) -> DataFrame:
+    """Pairs ``(a, b)`` of ``sets(node, signature)`` that lie close in one of the sorted orders.
+
+    Every order sorts the signatures by eight of their values over all partitions. A row is held
     against the next rows of the order and becomes a candidate with those that share the longest
     prefixes, three values at least: in a crowded region this asks for deep agreement, in a sparse
     one for little. The few rows at the margins of neighbouring partitions are compared once more.
+    A row in a region so crowded that others may share as much is paired with itself.
     """
-    keys = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.struct(t.cast("int").alias("tree"), F.substring(F.col("signature"), t * (DEPTH * 4) + 1, F.lit(DEPTH * 4)).alias("key")))
     order = ["tree", "key", "node"]
-    rows = sets.select("node", F.explode(keys).alias("x")).select("x.tree", "x.key", "node")
+    rows = sets.select("node", F.explode(_keys(turn)).alias("x")).select("x.tree", "x.key", "node")
     found = stored(spark, rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(partial(_neighbours, margins=True), _PAIRS))
     margins = found.where("node IS NOT NULL").select(*order).distinct().coalesce(1).sortWithinPartitions(*order)
     pairs = found.where("node IS NULL").unionAll(margins.mapInArrow(partial(_neighbours, margins=False), _PAIRS))
-    return pairs.where("a != b").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    return stored(spark, pairs.select("a", "b").distinct())
 
 
 def _alike(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
@@ -131,6 +140,54 @@ def _shingles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
             yield pa.record_batch([pa.array(nodes, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
 
+def _both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """``pairs(a, b)`` with ``column`` of ``values(node, ...)`` for each end, as ``one`` and ``other``."""
+    for end, name in (("a", "one"), ("b", "other")):
+        pairs = pairs.join(values.select(F.col("node").alias(end), F.col(column).alias(name)), end)
+    return pairs
+
+
+def _confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs whose whole shingle sets are similar enough.
+
+    Pairs whose signatures lie more than six standard deviations below the threshold go first.
+    """
+    spark, p = docs.sparkSession, percent / 100
+    least = p - 6 * (p * (1 - p) / (TREES * DEPTH)) ** 0.5
+    likely = stored(spark, _both(pairs, sets, "signature").mapInArrow(partial(_alike, least=least), "a long, b long"))
+    involved = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = docs.join(sets.drop("signature").join(involved, "node"), "doc_id").select("node", "set_id", "text")
+    shingles = texts.mapInArrow(partial(_shingles, size=shingle), "node long, shingles array<long>")
+    shingles = stored(spark, shingles.groupBy("node").agg(F.first("shingles").alias("shingles")))
+    common = F.size(F.array_intersect("one", "other"))
+    similar = 100 * common >= percent * (F.size("one") + F.size("other") - common)
+    return stored(spark, _both(likely, shingles, "shingles").where(similar).select("a", "b"))
+
+
+def _components(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``node, root`` of all linked sets.
+
+    Sets in crowded regions are sorted anew, by other values, and held against neighbours outside
+    their component, until a turn finds no further link.
+    """
+    spark = docs.sparkSession
+    pairs = candidates(spark, sets)
+    links = _confirmed(docs, sets, pairs.where("a != b"), shingle, percent)
+    roots = stored(spark, connected_components(links))
+    turn = 0
+    while not (crowded := pairs.where("a = b").select(F.col("a").alias("node"))).isEmpty():
+        turn += 1
+        pairs = candidates(spark, sets.join(crowded, "node"), turn)
+        known = crowded.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+        apart = stored(spark, _both(pairs.where("a != b"), known, "root").where("one != other").select("a", "b"))
+        new = None if apart.isEmpty() else _confirmed(docs, sets, apart, shingle, percent)
+        if new is None or new.isEmpty():
+            break
+        links = links.unionAll(new)
+        roots = stored(spark, connected_components(links))
+    return roots
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """The near-duplicate component of every row of ``docs(doc_id, text)``.
 
@@ -139,8 +196,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     n_shingles, component_id, kept``: the component's smallest doc_id, and whether this row is it.
 
     Equal sets are folded before any comparison, so thousands of copies cost as much as one.
-    :func:`candidates` proposes pairs; those whose signatures differ by more than six standard
-    deviations from the threshold go, and the rest are confirmed on their whole shingle sets.
+    Sorted signatures propose pairs, and whole shingle sets confirm them.
 
     Null and empty texts and texts of white space have no shingles and stand alone. Repeated rows
     are copies of each other. Rows without doc_id are grouped like others; a component of such rows
@@ -152,25 +208,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     sets = sketches.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
     sets = stored(spark, sets.withColumn("node", F.monotonically_increasing_id()))
 
-    p = percent / 100
-    one, other = (sets.select(F.col("node").alias(end), F.col("signature").alias(name)) for end, name in (("a", "one"), ("b", "other")))
-    likely = candidates(spark, sets).select("a", "b").join(one, "a").join(other, "b")
-    likely = stored(spark, likely.mapInArrow(partial(_alike, least=p - 6 * (p * (1 - p) / (TREES * DEPTH)) ** 0.5), "a long, b long"))
-    involved = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.join(sets.drop("signature").join(involved, "node"), "doc_id").select("node", "set_id", "text")
-    shingles = texts.mapInArrow(partial(_shingles, size=shingle), "node long, shingles array<long>")
-    shingles = stored(spark, shingles.groupBy("node").agg(F.first("shingles").alias("shingles")))
-    one, other = (shingles.select(F.col("node").alias(end), F.col("shingles").alias(name)) for end, name in (("a", "one"), ("b", "other")))
-    common = F.size(F.array_intersect("one", "other"))
-    links = likely.join(one, "a").join(other, "b").where(100 * common >= percent * (F.size("one") + F.size("other") - common)).select("a", "b")
-
-    roots = connected_components(links)
+    roots = _components(docs, sets, shingle, percent)
     classes = sets.drop("signature").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     classes = classes.join(least, "root").select("set_id", "component_id")
     rows = sketches.drop("signature").join(classes, "set_id", "left")
-    alone = F.col("n_shingles") == 0
-    component = F.when(alone, F.col("doc_id")).otherwise(F.col("component_id"))
+    component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     return rows.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
