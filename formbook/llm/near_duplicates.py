@@ -18,7 +18,8 @@ from formbook.llm.words import U64, mix
 
 TREES, DEPTH = 16, 8  #: sorted signature orders, and MinHash values in each
 LEAST_SHARED = 3  #: leading values two neighbours share at least
-REACH = 8  #: following rows of an order that a row is held against
+MAP_BITS = 1 << 26  #: of the map that picks out texts to confirm
+REACH = 4  #: following rows of an order that a row is held against
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -147,6 +148,20 @@ def _both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
+def _maybe_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is in ``ids``, and some others, without moving a text.
+
+    Each id sets a bit of a map of fixed size, 8 MB at most, that every task gets; the more ids
+    there are, the more other rows pass.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(MAP_BITS)) + 1
+    place = F.bitmap_bit_position(bit)
+    maps = ids.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = docs.withColumn("part", F.bitmap_bucket_number(bit)).join(F.broadcast(maps), "part")
+    return found.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(docs.columns)
+
+
 def _confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough.
 
@@ -156,7 +171,8 @@ def _confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame, shingle: int,
     least = p - 6 * (p * (1 - p) / (TREES * DEPTH)) ** 0.5
     likely = stored(spark, _both(pairs, sets, "signature").mapInArrow(partial(_alike, least=least), "a long, b long"))
     involved = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.join(sets.drop("signature").join(involved, "node"), "doc_id").select("node", "set_id", "text")
+    involved = stored(spark, sets.drop("signature").join(involved, "node"))
+    texts = _maybe_in(docs, involved).join(involved, "doc_id").select("node", "set_id", "text")
     shingles = texts.mapInArrow(partial(_shingles, size=shingle), "node long, shingles array<long>")
     shingles = stored(spark, shingles.groupBy("node").agg(F.first("shingles").alias("shingles")))
     common = F.size(F.array_intersect("one", "other"))
@@ -177,10 +193,11 @@ def _components(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) ->
     turn = 0
     while not (crowded := pairs.where("a = b").select(F.col("a").alias("node"))).isEmpty():
         turn += 1
-        pairs = candidates(spark, sets.join(crowded, "node"), turn)
+        near = stored(spark, sets.join(crowded, "node"))
+        pairs = candidates(spark, near, turn)
         known = crowded.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
         apart = stored(spark, _both(pairs.where("a != b"), known, "root").where("one != other").select("a", "b"))
-        new = None if apart.isEmpty() else _confirmed(docs, sets, apart, shingle, percent)
+        new = None if apart.isEmpty() else _confirmed(docs, near, apart, shingle, percent)
         if new is None or new.isEmpty():
             break
         links = links.unionAll(new)
