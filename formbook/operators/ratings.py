@@ -138,7 +138,7 @@ def _rate_group(pdf: pd.DataFrame) -> pd.DataFrame:
                          "mu_before": mu, "sigma_before": sigma, "mu_after": new_mu, "sigma_after": new_sigma})
 
 
-def assign_waves(entries: DataFrame, contest: str, entity: str, order: Sequence[str], max_rounds: int = 20) -> DataFrame:
+def assign_waves(entries: DataFrame, contest: str, entity: str, order: Sequence[str]) -> DataFrame:
     """Wave number per contest: contests of one wave share no entrant, and each entrant's contests
     fall in increasing waves.  Waves follow the days (``order[0]``); inside a day, a contest waits
     for the earlier same-day contests of its entrants (a longest-path count that converges in as
@@ -147,7 +147,7 @@ def assign_waves(entries: DataFrame, contest: str, entity: str, order: Sequence[
     w = Window.partitionBy(entity, day).orderBy(*order[1:], contest)
     e = entries.select(contest, entity, *order).withColumn("_prev", F.lag(contest, 1).over(w)).cache()
     sub = e.select(contest, day).distinct().withColumn("_sub", F.lit(0))
-    for _ in range(max_rounds):
+    while True:
         prev = e.join(sub.select(F.col(contest).alias("_prev"), F.col("_sub").alias("_psub")), "_prev", "left")
         new = prev.groupBy(contest, day).agg(F.max(F.coalesce(F.col("_psub") + 1, F.lit(0))).alias("_sub")).checkpoint()
         changed = new.join(sub.withColumnRenamed("_sub", "_old"), [contest, day]).filter(F.col("_sub") != F.col("_old")).limit(1).count()

@@ -117,7 +117,8 @@ def impute_features(spark: SparkSession, source_dir: str) -> DataFrame:
     grouped = profile.describe_by(sp.filter(F.col("surface").isNotNull() & F.col("sex").isNotNull()), ["surface", "sex"], cols)
     by_group = grouped.groupBy("surface", "sex").pivot("column", list(cols)).agg(F.first("median"))
     overall = {r["column"]: r["median"] for r in profile.describe_by(sp, [], cols).select("column", "median").collect()}
-    df = sp.join(by_group.select("surface", "sex", *[F.col(c).alias(f"_g_{c}") for c in cols]), ["surface", "sex"], "left")
+    medians = by_group.select("surface", "sex", *[F.col(c).alias(f"_g_{c}") for c in cols])  # a row per pair of codes
+    df = sp.join(F.broadcast(medians), ["surface", "sex"], "left")
     return df.select(*KEY, *[F.coalesce(F.col(c).cast("double"), F.col(f"_g_{c}"), F.lit(overall.get(c)).cast("double")).alias(c)
                              for c in cols])
 
@@ -378,28 +379,29 @@ def tune_models(spark: SparkSession, source_dir: str, trials: int = 12) -> DataF
                                       "log_loss double, f1 double, precision double, ndcg double")
 
 
+def ranking_pairs(runners: DataFrame, race: str) -> DataFrame:
+    """Every placed runner's ``_x`` beside the ``_y`` of each runner of lower relevance in its race."""
+    lower = runners.select(race, F.col("relevance").alias("_ry"), F.col("_x").alias("_y"))
+    return runners.filter("relevance > 0").join(lower, race).filter("relevance > _ry")
+
+
 def fit_race_ranker(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairwise ranker: logistic regression on feature differences of runner pairs in a race.
 
-    Pairs join each runner with the next two runners below it in the race's finishing order, so a
-    race contributes a number of pairs linear in its field (never all pairs).  The learned
-    weights score each runner; test runners are ranked by score within their race.
+    Each of the first three finishers is paired with every runner of lower relevance in its race,
+    so all runners take part and the pairs stay linear in the field.  The learned weights score
+    each runner; test runners are ranked by score within their race.
     """
     rows, space = _prepared(spark, source_dir)
     df = _with_vector(rows, space, standardise=True).withColumn(
         "relevance", F.coalesce(F.greatest(4 - F.col("position"), F.lit(0)), F.lit(0)).cast("int"))
     df = df.withColumn("_x", vector_to_array("features"))
-    w = Window.partitionBy(RACE).orderBy(F.col("relevance").desc(), F.col("horse_no"))
-    train = df.filter("train")
-    pairs = None
-    for k in (1, 2):
-        p = train.select(RACE, "relevance", "_x", F.lead("_x", k).over(w).alias("_y"), F.lead("relevance", k).over(w).alias("_ry"))
-        p = p.filter(F.col("_y").isNotNull() & (F.col("relevance") > F.col("_ry")))
-        diff = F.zip_with("_x", "_y", lambda a, b: a - b)
-        back = F.zip_with("_y", "_x", lambda a, b: a - b)
-        p = p.select(array_to_vector(diff).alias("features"), F.lit(1.0).alias("label")).unionByName(
-            p.select(array_to_vector(back).alias("features"), F.lit(0.0).alias("label")))
-        pairs = p if pairs is None else pairs.unionByName(p)
+    pairs = ranking_pairs(df.filter("train").select(RACE, "relevance", "_x"), RACE)
+    diff = F.zip_with("_x", "_y", lambda a, b: a - b)
+    back = F.zip_with("_y", "_x", lambda a, b: a - b)
+    pairs = pairs.select(F.explode(F.array(F.struct(diff.alias("d"), F.lit(1.0).alias("label")),
+                                           F.struct(back.alias("d"), F.lit(0.0).alias("label")))).alias("p"))
+    pairs = pairs.select(array_to_vector("p.d").alias("features"), "p.label")
     model = LogisticRegression(maxIter=100, regParam=0.01, fitIntercept=False).fit(pairs)
     weights = [float(x) for x in model.coefficients.toArray()]
     score = F.aggregate(F.zip_with("_x", F.array(*[F.lit(x) for x in weights]), lambda a, b: a * b), F.lit(0.0),

@@ -2,14 +2,14 @@
 
 Each micro-batch is merged into a keyed target under the staging preference rule and written as
 a new version folder named after the batch id; readers take the newest complete version.
-Versions are never overwritten, so a batch replayed after a stop finds its version already
-complete and is skipped, and the checkpoint makes the source resume after the last committed
+Each attempt writes a folder of its own, so what a stopped one leaves behind is never read and
+never in the way. A batch replayed after a stop is skipped if its version is complete, and the checkpoint makes the source resume after the last committed
 batch: no batch is lost or applied twice.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,18 +20,19 @@ from pyspark.sql.types import StructType
 from formbook.plans.staging import build_payouts_long, build_results, build_weather_hourly, preferred_results, preferred_weather
 
 
-def _versions(spark: SparkSession, target: str) -> list[int]:
+def _versions(spark: SparkSession, target: str) -> dict[int, str]:
+    """Folder names of the complete versions by batch, oldest first."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(target)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return []
-    out = []
+        return {}
+    out = {}
     for st in fs.listStatus(path):
         name = st.getPath().getName()
         if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+            out[int(name[2:].partition("-")[0])] = name
+    return dict(sorted(out.items()))
 
 
 def current(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
@@ -39,7 +40,7 @@ def current(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
     v = _versions(spark, target)
     if not v:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{target}/v={v[-1]}")
+    return spark.read.schema(schema).parquet(f"{target}/{v[max(v)]}")
 
 
 def upsert_stream(spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str,
@@ -49,7 +50,7 @@ def upsert_stream(spark: SparkSession, source: str, schema: StructType, target:
         if batch_id in _versions(spark, target):
             return
         merged = merge(current(spark, target, schema).unionByName(batch.select(*schema.fieldNames())))
-        merged.write.mode("errorifexists").parquet(f"{target}/v={batch_id}")
+        merged.write.mode("errorifexists").parquet(f"{target}/v={batch_id}-{uuid.uuid4().hex}")
 
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
               .option("recursiveFileLookup", True).parquet(source))
