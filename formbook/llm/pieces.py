@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache, partial
 
@@ -18,7 +19,7 @@ SPACE = "▁"  #: stands for a space inside pieces
 MODEL_FILE = "piece_bpe_32k.model"
 UNKNOWN_PENALTY = 10.0  #: what a character without a piece scores below the lowest piece
 LONGEST_KEPT = 48  #: characters of a stretch whose ids are remembered
-MOST_KEPT = 200_000  #: stretches remembered by a Python worker
+MOST_KEPT = 300_000  #: stretches remembered by a Python worker
 
 
 class Pieces:
@@ -130,15 +131,19 @@ def pieces(model_file: str) -> Pieces:
 def _encode(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
     own = pieces(model_file)
     for batch in batches:
-        ids = [None if (text := x.as_py()) is None else np.array(own.encode(text), np.int32) for x in batch.column("text")]
-        yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "piece_ids"])
+        texts, flat, ends = batch.column("text"), array("i"), [0]
+        for text in texts.to_pylist():
+            flat.extend(own.encode(text or ""))
+            ends.append(len(flat))
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)), mask=texts.is_null())
+        yield pa.record_batch([batch.column("doc_id"), ids], ["doc_id", "piece_ids"])
 
 
 def _decode(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
     own = pieces(model_file)
     for batch in batches:
         ids = batch.column("piece_ids")
-        texts = pa.array((None if not x.is_valid else own.decode(x.values.to_numpy()) for x in ids), pa.string())
+        texts = pa.array((None if not x.is_valid else own.decode(x.values.to_numpy().tolist()) for x in ids), pa.string())
         yield pa.record_batch([*batch.columns, texts], [*batch.schema.names, "text"])
 
 
