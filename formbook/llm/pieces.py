@@ -45,15 +45,16 @@ class Pieces:
             self.raw[i] = piece.replace(SPACE, " ").encode()
         for value, i in self.bytes.items():
             self.raw[i] = bytes([value])
-        self.tree: dict = {}
-        for piece, found in self.scores.items():
+        #: By character: the tree below it, and the score and id of the piece that ends there.
+        self.tree: dict[str, tuple[dict, float, int]] = {}
+        for piece, (score, i) in sorted(self.scores.items()):
             node = self.tree
-            for char in piece:
-                node = node.setdefault(char, {})
-            node[""] = found
+            for char in piece[:-1]:
+                node = node.setdefault(char, ({}, -math.inf, -1))[0]
+            node[piece[-1]] = ({}, score, i)
         #: Texts are searched in stretches whose ends no piece crosses.
         self.stretch = next(x for x in _STRETCHES if all(x.fullmatch(piece) for piece in self.scores))
-        self.kept: dict[str, list[int]] = {}
+        self.kept = _Kept(self)
 
     def search(self, text: str) -> Iterator[int]:
         """Ids of ``text``, in which spaces are U+2581.
@@ -77,11 +78,10 @@ class Pieces:
                 for char in window[at : at + longest]:
                     if char not in node:
                         break
-                    node, end = node[char], end + 1
-                    if "" in node:
-                        score, piece = node[""]
-                        if so_far + score > best[end]:
-                            best[end], back[end], ids[end] = so_far + score, at, piece
+                    node, score, piece = node[char]
+                    end += 1
+                    if so_far + score > best[end]:
+                        best[end], back[end], ids[end] = so_far + score, at, piece
                 if so_far + unknown > best[at + 1]:
                     best[at + 1], back[at + 1], ids[at + 1] = so_far + unknown, at, -1
             ends = {len(window)} if last else {x for x in range(stop, len(window) + 1) if best[x] > -math.inf}
@@ -97,27 +97,31 @@ class Pieces:
             base, start = base + meet, stop - meet
             best, back, ids = best[meet:], [x - meet for x in back[meet:]], ids[meet:]
 
-    def encode(self, text: str) -> list[int]:
-        out: list[int] = []
-        kept = self.kept
-        for k, part in enumerate(text.split(SPACE)):
-            if k:
-                out += [self.bytes[x] for x in SPACE.encode()]
-            for stretch in self.stretch.findall(part.replace(" ", SPACE)):
-                if (ids := kept.get(stretch)) is None:
-                    ids = list(self.search(stretch))
-                    if len(stretch) <= LONGEST_KEPT:
-                        if len(kept) >= MOST_KEPT:
-                            kept.clear()
-                        kept[stretch] = ids
-                out += ids
-        return out
+    def encode(self, text: str) -> np.ndarray:
+        literal = np.array([self.bytes[x] for x in SPACE.encode()], np.int32).tobytes()
+        parts = (b"".join(map(self.kept.__getitem__, self.stretch.findall(part.replace(" ", SPACE)))) for part in text.split(SPACE))
+        return np.frombuffer(literal.join(parts), np.int32)
 
     def decode(self, ids) -> str:
         raw = self.raw
         return b"".join([raw[i] for i in ids]).decode(errors="replace")
 
 
+class _Kept(dict):
+    """Ids by stretch, as 32-bit integers; short stretches are searched once and remembered."""
+
+    def __init__(self, own: Pieces):
+        self.search = own.search
+
+    def __missing__(self, stretch: str) -> bytes:
+        ids = array("i", self.search(stretch)).tobytes()
+        if len(stretch) <= LONGEST_KEPT:
+            if len(self) >= MOST_KEPT:
+                self.clear()
+            self[stretch] = ids
+        return ids
+
+
 #: Words apart from other characters; what stands between spaces; whole texts.
 _STRETCHES = [re.compile(x, re.S) for x in (f"{SPACE}*[^\\W\\d_¹²³]+|{SPACE}*(?:[^{SPACE}\\w]|[\\d_¹²³])+|{SPACE}+", f"{SPACE}*[^{SPACE}]+|{SPACE}+", ".+")]
 
@@ -131,11 +135,10 @@ def pieces(model_file: str) -> Pieces:
 def _encode(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
     own = pieces(model_file)
     for batch in batches:
-        texts, flat, ends = batch.column("text"), array("i"), [0]
-        for text in texts.to_pylist():
-            flat.extend(own.encode(text or ""))
-            ends.append(len(flat))
-        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)), mask=texts.is_null())
+        texts = batch.column("text")
+        found = [own.encode(text or "") for text in texts.to_pylist()]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *found])), mask=texts.is_null())
         yield pa.record_batch([batch.column("doc_id"), ids], ["doc_id", "piece_ids"])
 
 
