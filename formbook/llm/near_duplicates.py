@@ -46,12 +46,12 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 _SEEDS = mix(np.arange(1, TREES * DEPTH + 1, dtype=U64)) | U64(1)
 
 
-def signature(shingles: np.ndarray) -> bytes:
-    """MinHash values, big-endian so that byte order is value order."""
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """Sixteen bits of each MinHash value, below the leading ones, which are zero in long texts."""
     least = np.full(len(_SEEDS), 2**64 - 1, U64)
     for k in range(0, len(shingles), 256):
         np.minimum(least, (_SEEDS[:, None] * shingles[None, k : k + 256]).min(axis=1), out=least)
-    return (least >> U64(32)).astype(">u4").tobytes()
+    return (least >> U64(32)).astype(np.uint16)
 
 
 def _set_id(shingles: np.ndarray) -> bytes:
@@ -60,34 +60,50 @@ def _set_id(shingles: np.ndarray) -> bytes:
 
 def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        n, sets, signatures = [], [], []
+        n, sets, signatures, bits = [], [], [], []
         for own in shingle_sets(batch.column("text"), size):
             n.append(len(own))
             sets.append(_set_id(own))
-            signatures.append(signature(own))
-        yield pa.record_batch([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(sets, pa.binary()), pa.array(signatures, pa.binary())], ["doc_id", "n_shingles", "set_id", "signature"])
+            values = signature(own)
+            signatures.append(values.tobytes())
+            bits.append(np.packbits(values & 1).tobytes())
+        found = [pa.array(n, pa.int64()), *(pa.array(x, pa.binary()) for x in (sets, signatures, bits))]
+        yield pa.record_batch([batch.column("doc_id"), *found], ["doc_id", "n_shingles", "set_id", "signature", "bits"])
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch], margins: bool) -> Iterator[pa.RecordBatch]:
+def _most_apart(percent: int) -> int:
+    """Bits in which two signatures may differ at a similarity of ``percent``, with six standard deviations to spare.
+
+    The last bits of two MinHash values agree if the values do, and else in half of all cases.
+    """
+    differ = (1 - percent / 100) / 2
+    n = TREES * DEPTH
+    return int(n * differ + 6 * (n * differ * (1 - differ)) ** 0.5)
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch], most: int, margins: bool) -> Iterator[pa.RecordBatch]:
     """Pairs among sorted rows of one partition, then with ``margins`` its first and last rows."""
-    names = ["a", "b", "shared", "tree", "key", "node"]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int64()]
+    names = ["a", "b", "apart", "tree", "key", "node", "bits"]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.binary()]
     tail, head = None, None
     for batch in batches:
-        rows = pa.Table.from_batches([batch.select(["tree", "key", "node"])])
+        rows = pa.Table.from_batches([batch.select(names[3:])])
         head = rows.slice(0, REACH) if head is None else head if len(head) == REACH else pa.concat_tables([head, rows]).slice(0, REACH)
         old = len(tail) if tail is not None else 0
         rows = pa.concat_tables([tail, rows]).combine_chunks() if old else rows
         node, tree = rows["node"].to_numpy(), rows["tree"].to_numpy()
-        values = np.frombuffer(b"".join(rows["key"].to_pylist()), ">u4").reshape(-1, DEPTH)
+        values = np.frombuffer(b"".join(rows["key"].to_pylist()), np.uint16).reshape(-1, DEPTH)
+        bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), U64).reshape(len(rows), -1)
         for step in range(1, min(REACH, len(rows) - 1) + 1):
             shared = np.logical_and.accumulate(values[step:] == values[:-step], axis=1).sum(axis=1)
             close = np.flatnonzero((shared >= LEAST_SHARED) & (tree[step:] == tree[:-step]))
             close = close[close + step >= old]
-            a, b = node[close], node[close + step]
-            if step == REACH:  # more rows may share as much: a row paired with itself says so
-                a, b, close = np.append(a, a), np.append(b, a), np.append(close, close)
-            yield pa.record_batch([pa.array(x, k) for x, k in zip((np.minimum(a, b), np.maximum(a, b), shared[close]), kinds, strict=False)] + [pa.nulls(len(a), k) for k in kinds[3:]], names)
+            apart = np.bitwise_count(bits[close] ^ bits[close + step]).sum(axis=1)
+            crowded = node[close] if step == REACH else node[:0]  # more rows may share as much: a row paired with itself says so
+            close, apart = close[apart <= most], apart[apart <= most]
+            a, b = np.append(node[close], crowded), np.append(node[close + step], crowded)
+            apart = np.append(apart, np.zeros(len(crowded), apart.dtype))
+            yield pa.record_batch([pa.array(x, k) for x, k in zip((np.minimum(a, b), np.maximum(a, b), apart), kinds, strict=False)] + [pa.nulls(len(a), k) for k in kinds[3:]], names)
         tail = rows.slice(max(0, len(rows) - REACH))
     if margins and head is not None:
         for rows in (head, tail):
@@ -95,38 +111,33 @@ def _neighbours(batches: Iterator[pa.RecordBatch], margins: bool) -> Iterator[pa
             yield pa.record_batch([pa.nulls(len(rows), k) for k in kinds[:3]] + [rows[c].combine_chunks().cast(k) if rows[c].num_chunks else pa.nulls(0, k) for c, k in zip(names[3:], kinds[3:], strict=True)], names)
 
 
-_PAIRS = "a long, b long, shared int, tree int, key binary, node long"
+_PAIRS = "a long, b long, apart int, tree int, key binary, node long, bits binary"
 
 
 def _keys(turn: int) -> Column:
     """The sort keys of every order; each turn deals the signature's values to the orders anew."""
     at = np.arange(TREES * DEPTH) if turn == 0 else np.random.default_rng(turn).permutation(TREES * DEPTH)
-    value = [F.substring("signature", int(i) * 4 + 1, 4) for i in at]
+    value = [F.substring("signature", int(i) * 2 + 1, 2) for i in at]
     return F.array(*(F.struct(F.lit(t).alias("tree"), F.concat(*value[t * DEPTH : (t + 1) * DEPTH]).alias("key")) for t in range(TREES)))
 
 
-def candidates(spark: SparkSession, sets: DataFrame, turn: int = 0) -> DataFrame:
-    """Pairs ``(a, b)`` of ``sets(node, signature)`` that lie close in one of the sorted orders.
+def candidates(spark: SparkSession, sets: DataFrame, percent: int, turn: int = 0) -> DataFrame:
+    """Pairs ``(a, b, apart)`` of ``sets(node, signature, bits)`` that lie close in one of the sorted orders.
 
     Every order sorts the signatures by eight of their values over all partitions. A row is held
     against the next rows of the order and becomes a candidate with those that share the longest
     prefixes, three values at least: in a crowded region this asks for deep agreement, in a sparse
     one for little. The few rows at the margins of neighbouring partitions are compared once more.
-    A row in a region so crowded that others may share as much is paired with itself.
+    A row in a region so crowded that others may share as much is paired with itself. ``apart`` counts
+    the bits in which two signatures differ; pairs with too many for ``percent`` are left out.
     """
     order = ["tree", "key", "node"]
-    rows = sets.select("node", F.explode(_keys(turn)).alias("x")).select("x.tree", "x.key", "node")
-    found = stored(spark, rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(partial(_neighbours, margins=True), _PAIRS))
-    margins = found.where("node IS NOT NULL").select(*order).distinct().coalesce(1).sortWithinPartitions(*order)
-    pairs = found.where("node IS NULL").unionAll(margins.mapInArrow(partial(_neighbours, margins=False), _PAIRS))
-    return stored(spark, pairs.select("a", "b").distinct())
-
-
-def _alike(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Pairs whose signatures agree in a share of ``least`` values or more."""
-    for batch in batches:
-        one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "u4").reshape(-1, TREES * DEPTH) for c in ("one", "other"))
-        yield batch.select(["a", "b"]).filter(pa.array((one == other).mean(axis=1) >= least))
+    rows = sets.select("node", "bits", F.explode(_keys(turn)).alias("x")).select("x.tree", "x.key", "node", "bits")
+    near = partial(_neighbours, most=_most_apart(percent))
+    found = stored(spark, rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(partial(near, margins=True), _PAIRS))
+    margins = found.where("node IS NOT NULL").select(*order, "bits").distinct().coalesce(1).sortWithinPartitions(*order)
+    pairs = found.where("node IS NULL").unionAll(margins.mapInArrow(partial(near, margins=False), _PAIRS))
+    return stored(spark, pairs.select("a", "b", "apart").distinct())
 
 
 def _shingles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -141,13 +152,6 @@ def _shingles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
             yield pa.record_batch([pa.array(nodes, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
 
-def _both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
-    """``pairs(a, b)`` with ``column`` of ``values(node, ...)`` for each end, as ``one`` and ``other``."""
-    for end, name in (("a", "one"), ("b", "other")):
-        pairs = pairs.join(values.select(F.col("node").alias(end), F.col(column).alias(name)), end)
-    return pairs
-
-
 def _maybe_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose doc_id is in ``ids``, and some others, without moving a text.
 
@@ -162,46 +166,59 @@ def _maybe_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return found.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(docs.columns)
 
 
-def _confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs whose whole shingle sets are similar enough.
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """``a, b, apart, one, other``: the pairs whose ends lie in different components, with the components' roots."""
+    for end, name in (("a", "one"), ("b", "other")):
+        pairs = pairs.join(roots.select(F.col("node").alias(end), F.col("root").alias(name)), end)
+    return stored(pairs.sparkSession, pairs.where("one != other"))
 
-    Pairs whose signatures lie more than six standard deviations below the threshold go first.
+
+def _joined(docs: DataFrame, sets: DataFrame, roots: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame | None:
+    """``roots`` after joining the components that ``pairs`` link, or None if no pair is a link.
+
+    A pair is a link if its whole shingle sets are similar enough. ``pairs`` comes from ``_apart``.
     """
-    spark, p = docs.sparkSession, percent / 100
-    least = p - 6 * (p * (1 - p) / (TREES * DEPTH)) ** 0.5
-    likely = stored(spark, _both(pairs, sets, "signature").mapInArrow(partial(_alike, least=least), "a long, b long"))
-    involved = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    involved = stored(spark, sets.drop("signature").join(involved, "node"))
+    spark = docs.sparkSession
+    if pairs.isEmpty():
+        return None
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    involved = stored(spark, sets.select("node", "doc_id", "set_id").join(involved, "node"))
     texts = _maybe_in(docs, involved).join(involved, "doc_id").select("node", "set_id", "text")
-    shingles = texts.mapInArrow(partial(_shingles, size=shingle), "node long, shingles array<long>")
-    shingles = stored(spark, shingles.groupBy("node").agg(F.first("shingles").alias("shingles")))
-    common = F.size(F.array_intersect("one", "other"))
-    similar = 100 * common >= percent * (F.size("one") + F.size("other") - common)
-    return stored(spark, _both(likely, shingles, "shingles").where(similar).select("a", "b"))
+    shingles = stored(spark, texts.mapInArrow(partial(_shingles, size=shingle), "node long, shingles array<long>").dropDuplicates(["node"]))
+    for end, name in (("a", "x"), ("b", "y")):
+        pairs = pairs.join(shingles.select(F.col("node").alias(end), F.col("shingles").alias(name)), end)
+    common = F.size(F.array_intersect("x", "y"))
+    links = stored(spark, pairs.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select(F.col("one").alias("a"), F.col("other").alias("b")))
+    if links.isEmpty():
+        return None
+    joined = connected_components(links).select(F.col("node").alias("root"), F.col("root").alias("new"))
+    return stored(spark, roots.join(joined, "root", "left").select("node", F.coalesce("new", "root").alias("root")))
 
 
 def _components(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """``node, root`` of all linked sets.
+    """``node, root`` of all sets.
 
-    Sets in crowded regions are sorted anew, by other values, and held against neighbours outside
-    their component, until a turn finds no further link.
+    Each set is first held against the most similar of its candidates before it; that joins nearly all
+    of a group with one comparison a set. All pairs that still lie in different components follow, so a
+    pair goes unconfirmed only where its ends are joined already. Sets in crowded regions are sorted
+    anew, by other values, and held against neighbours outside their component, until a turn finds no
+    further link.
     """
     spark = docs.sparkSession
-    pairs = candidates(spark, sets)
-    links = _confirmed(docs, sets, pairs.where("a != b"), shingle, percent)
-    roots = stored(spark, connected_components(links))
+    pairs = candidates(spark, sets, percent)
+    roots = sets.select("node", F.col("node").alias("root"))
+    closest = pairs.where("a != b").groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a"))
+    roots = _joined(docs, sets, roots, _apart(closest, roots), shingle, percent) or roots
+    roots = _joined(docs, sets, roots, _apart(pairs.where("a != b"), roots), shingle, percent) or roots
     turn = 0
     while not (crowded := pairs.where("a = b").select(F.col("a").alias("node"))).isEmpty():
         turn += 1
         near = stored(spark, sets.join(crowded, "node"))
-        pairs = candidates(spark, near, turn)
-        known = crowded.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
-        apart = stored(spark, _both(pairs.where("a != b"), known, "root").where("one != other").select("a", "b"))
-        new = None if apart.isEmpty() else _confirmed(docs, near, apart, shingle, percent)
-        if new is None or new.isEmpty():
+        pairs = candidates(spark, near, percent, turn)
+        further = _joined(docs, near, roots, _apart(pairs.where("a != b"), roots), shingle, percent)
+        if further is None:
             break
-        links = links.unionAll(new)
-        roots = stored(spark, connected_components(links))
+        roots = further
     return roots
 
 
@@ -221,15 +238,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text"))
-    sketches = stored(spark, docs.mapInArrow(partial(_sketch, size=shingle), "doc_id long, n_shingles long, set_id binary, signature binary"))
-    sets = sketches.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
+    sketches = stored(spark, docs.mapInArrow(partial(_sketch, size=shingle), "doc_id long, n_shingles long, set_id binary, signature binary, bits binary"))
+    sets = sketches.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("bits").alias("bits"))
     sets = stored(spark, sets.withColumn("node", F.monotonically_increasing_id()))
 
     roots = _components(docs, sets, shingle, percent)
-    classes = sets.drop("signature").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    classes = sets.drop("signature", "bits").join(roots, "node")
     least = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     classes = classes.join(least, "root").select("set_id", "component_id")
-    rows = sketches.drop("signature").join(classes, "set_id", "left")
+    rows = sketches.drop("signature", "bits").join(classes, "set_id", "left")
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     return rows.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
