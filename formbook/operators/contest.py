@@ -26,36 +26,27 @@ def with_others_stats(df: DataFrame, group: str, member: str, cols: Mapping[str,
     g = Window.partitionBy(group)
     ordered = Window.partitionBy(group).orderBy(member)
     before, after = ordered.rowsBetween(UNB_P, -1), ordered.rowsBetween(1, UNB_F)
-    out = df
-    for name, c in cols.items():
-        x = _c(c).cast("double")
-        out = out.withColumn(f"_x_{name}", x)
-        xc = F.col(f"_x_{name}")
-        center = F.avg(xc).over(g)
-        out = out.withColumn(f"_d_{name}", xc - center).withColumn(f"_ctr_{name}", center)
-        d = F.col(f"_d_{name}")
-        own = F.when(d.isNotNull(), 1).otherwise(0)
-        n_o = F.count(d).over(g) - own
-        s1_o = F.coalesce(F.sum(d).over(g), F.lit(0.0)) - F.coalesce(d, F.lit(0.0))
-        s2_o = F.coalesce(F.sum(d * d).over(g), F.lit(0.0)) - F.coalesce(d * d, F.lit(0.0))
-        mx = F.greatest(F.max(xc).over(before), F.max(xc).over(after))
-        mn = F.least(F.min(xc).over(before), F.min(xc).over(after))
-        out = out.select(
-            "*",
-            mx.alias(f"{name}_others_max"), mn.alias(f"{name}_others_min"),
-            n_o.alias(f"_n_{name}"), s1_o.alias(f"_s1_{name}"), s2_o.alias(f"_s2_{name}"),
-        )
+    out = df.select("*", *[_c(c).cast("double").alias(f"_x_{name}") for name, c in cols.items()])
+    out = out.select("*", *[F.avg(f"_x_{name}").over(g).alias(f"_ctr_{name}") for name in cols])
+    totals, stats = [], []
+    for name in cols:
+        x = F.col(f"_x_{name}")
+        d = x - F.col(f"_ctr_{name}")
+        totals += [
+            F.greatest(F.max(x).over(before), F.max(x).over(after)).alias(f"{name}_others_max"),
+            F.least(F.min(x).over(before), F.min(x).over(after)).alias(f"{name}_others_min"),
+            (F.count(d).over(g) - F.when(d.isNotNull(), 1).otherwise(0)).alias(f"_n_{name}"),
+            (F.coalesce(F.sum(d).over(g), F.lit(0.0)) - F.coalesce(d, F.lit(0.0))).alias(f"_s1_{name}"),
+            (F.coalesce(F.sum(d * d).over(g), F.lit(0.0)) - F.coalesce(d * d, F.lit(0.0))).alias(f"_s2_{name}"),
+        ]
         n, s1, s2 = F.col(f"_n_{name}"), F.col(f"_s1_{name}"), F.col(f"_s2_{name}")
-        mean_d = F.when(n > 0, s1 / n)
-        var = F.greatest(s2 / n - (s1 / n) * (s1 / n), F.lit(0.0))
-        sd = F.when(n > 0, F.when(F.col(f"{name}_others_max") == F.col(f"{name}_others_min"), F.lit(0.0)).otherwise(F.sqrt(var)))
-        out = out.select(
-            "*",
-            (mean_d + F.col(f"_ctr_{name}")).alias(f"{name}_others_mean"),
-            sd.alias(f"{name}_others_sd"),
-        ).withColumn(f"{name}_diff", F.col(f"_x_{name}") - F.col(f"{name}_others_mean"))
-        out = out.drop(f"_x_{name}", f"_d_{name}", f"_ctr_{name}", f"_n_{name}", f"_s1_{name}", f"_s2_{name}")
-    return out
+        high, low = F.col(f"{name}_others_max"), F.col(f"{name}_others_min")
+        mean = F.when(n > 0, s1 / n + F.col(f"_ctr_{name}"))
+        sd = F.sqrt(F.greatest(s2 / n - (s1 / n) * (s1 / n), F.lit(0.0)))
+        stats += [high, low, mean.alias(f"{name}_others_mean"),
+                  F.when(n > 0, F.when(high == low, F.lit(0.0)).otherwise(sd)).alias(f"{name}_others_sd"),
+                  (x - mean).alias(f"{name}_diff")]
+    return out.select("*", *totals).select(*df.columns, *stats)
 
 
 def others_share(group: str, pred: Column) -> Column:
