@@ -20,6 +20,7 @@ TREES, DEPTH = 16, 8  #: sorted signature orders, and MinHash values in each
 LEAST_SHARED = 3  #: leading values two neighbours share at least
 MAP_BITS = 1 << 26  #: of the map that picks out texts to confirm
 REACH = 8  #: following rows of an order that a row is held against
+SALTED = 4096  #: rows with the same shingle that one task holds others against
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -99,7 +100,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch], most: int, margins: bool) ->
             close = np.flatnonzero((shared >= LEAST_SHARED) & (tree[step:] == tree[:-step]))
             close = close[close + step >= old]
             apart = np.bitwise_count(bits[close] ^ bits[close + step]).sum(axis=1)
-            crowded = node[close] if step == REACH else node[:0]  # more rows may share as much: a row paired with itself says so
+            # More rows than the reach may share as much, before as well as after: a row paired with itself says so.
+            crowded = np.union1d(node[close], node[close + step]) if step == REACH else node[:0]
             close, apart = close[apart <= most], apart[apart <= most]
             a, b = np.append(node[close], crowded), np.append(node[close + step], crowded)
             apart = np.append(apart, np.zeros(len(crowded), apart.dtype))
@@ -114,25 +116,25 @@ def _neighbours(batches: Iterator[pa.RecordBatch], most: int, margins: bool) ->
 _PAIRS = "a long, b long, apart int, tree int, key binary, node long, bits binary"
 
 
-def _keys(turn: int) -> Column:
-    """The sort keys of every order; each turn deals the signature's values to the orders anew."""
-    at = np.arange(TREES * DEPTH) if turn == 0 else np.random.default_rng(turn).permutation(TREES * DEPTH)
-    value = [F.substring("signature", int(i) * 2 + 1, 2) for i in at]
+def _keys() -> Column:
+    """The sort keys of every order: eight values of the signature each."""
+    value = [F.substring("signature", i * 2 + 1, 2) for i in range(TREES * DEPTH)]
     return F.array(*(F.struct(F.lit(t).alias("tree"), F.concat(*value[t * DEPTH : (t + 1) * DEPTH]).alias("key")) for t in range(TREES)))
 
 
-def candidates(spark: SparkSession, sets: DataFrame, percent: int, turn: int = 0) -> DataFrame:
+def candidates(spark: SparkSession, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``(a, b, apart)`` of ``sets(node, signature, bits)`` that lie close in one of the sorted orders.
 
     Every order sorts the signatures by eight of their values over all partitions. A row is held
     against the next rows of the order and becomes a candidate with those that share the longest
     prefixes, three values at least: in a crowded region this asks for deep agreement, in a sparse
     one for little. The few rows at the margins of neighbouring partitions are compared once more.
-    A row in a region so crowded that others may share as much is paired with itself. ``apart`` counts
-    the bits in which two signatures differ; pairs with too many for ``percent`` are left out.
+    A row in a region so crowded that others may share as much is paired with itself; of two rows that
+    share three values in an order and were not compared there, both are. ``apart`` counts the bits in
+    which two signatures differ; pairs with too many for ``percent`` are left out.
     """
     order = ["tree", "key", "node"]
-    rows = sets.select("node", "bits", F.explode(_keys(turn)).alias("x")).select("x.tree", "x.key", "node", "bits")
+    rows = sets.select("node", "bits", F.explode(_keys()).alias("x")).select("x.tree", "x.key", "node", "bits")
     near = partial(_neighbours, most=_most_apart(percent))
     found = stored(spark, rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(partial(near, margins=True), _PAIRS))
     margins = found.where("node IS NOT NULL").select(*order, "bits").distinct().coalesce(1).sortWithinPartitions(*order)
@@ -173,53 +175,84 @@ def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     return stored(pairs.sparkSession, pairs.where("one != other"))
 
 
-def _joined(docs: DataFrame, sets: DataFrame, roots: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame | None:
-    """``roots`` after joining the components that ``pairs`` link, or None if no pair is a link.
+def _shingled(docs: DataFrame, sets: DataFrame, size: int) -> DataFrame:
+    """``node, shingles`` of ``sets(node, doc_id, set_id)``, from the texts in ``docs``."""
+    texts = _maybe_in(docs, sets).join(sets.select("node", "doc_id", "set_id"), "doc_id").select("node", "set_id", "text")
+    return stored(docs.sparkSession, texts.mapInArrow(partial(_shingles, size=size), "node long, shingles array<long>").dropDuplicates(["node"]))
 
-    A pair is a link if its whole shingle sets are similar enough. ``pairs`` comes from ``_apart``.
+
+def _joined(shingles: DataFrame, roots: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """``roots`` after joining the components that ``pairs(a, b, one, other)`` link.
+
+    A pair is a link if its whole shingle sets are similar enough.
     """
-    spark = docs.sparkSession
-    if pairs.isEmpty():
-        return None
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    involved = stored(spark, sets.select("node", "doc_id", "set_id").join(involved, "node"))
-    texts = _maybe_in(docs, involved).join(involved, "doc_id").select("node", "set_id", "text")
-    shingles = stored(spark, texts.mapInArrow(partial(_shingles, size=shingle), "node long, shingles array<long>").dropDuplicates(["node"]))
+    spark = shingles.sparkSession
     for end, name in (("a", "x"), ("b", "y")):
         pairs = pairs.join(shingles.select(F.col("node").alias(end), F.col("shingles").alias(name)), end)
     common = F.size(F.array_intersect("x", "y"))
     links = stored(spark, pairs.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select(F.col("one").alias("a"), F.col("other").alias("b")))
     if links.isEmpty():
-        return None
+        return roots
     joined = connected_components(links).select(F.col("node").alias("root"), F.col("root").alias("new"))
     return stored(spark, roots.join(joined, "root", "left").select("node", F.coalesce("new", "root").alias("root")))
 
 
+def _confirmed(docs: DataFrame, sets: DataFrame, roots: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``roots`` after joining what the candidates ``pairs(a, b)`` link; only pairs between components are read."""
+    pairs = _apart(pairs, roots)
+    if pairs.isEmpty():
+        return roots
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    involved = stored(docs.sparkSession, sets.select("node", "doc_id", "set_id").join(involved, "node"))
+    return _joined(_shingled(docs, involved, shingle), roots, pairs, percent)
+
+
+def crossing_pairs(shingles: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b, one, other)`` of ``shingles(node, shingles)`` in different components; no link is missing.
+
+    A prefix filter: with all shingles in one fixed order, two similar sets share one of their first
+    few. Shingles of a single component come first in that order, then those of few components. They
+    link nothing, so a set whose shingles are mostly its component's own drops out at once. The
+    largest component that holds a shingle is not held against itself, and its rows are dealt out by salt.
+    """
+    sets = shingles.join(roots, "node").withColumn("n", F.size("shingles"))
+    every = sets.select("node", "root", "n", F.explode("shingles").alias("shingle"))
+    held = every.groupBy("shingle", "root").agg(F.count("*").alias("rows"))
+    held = held.groupBy("shingle").agg(F.count("*").alias("spread"), F.sum("rows").alias("rows"), F.max_by("root", F.struct("rows", "root")).alias("main")).where("spread > 1")
+    shared = every.join(held, "shingle").groupBy("node", "root", "n").agg(F.sort_array(F.collect_list(F.struct("spread", "shingle", "main", "rows"))).alias("shared"))
+    least = F.ceil(F.col("n") * percent / 100).cast("int")
+    shared = shared.withColumn("first", F.size("shared") - least + 1).where("first > 0")
+    # ``left`` counts the shingles from this one to the end of the set: two sets share no more than that after their first common one.
+    first = shared.select("node", "root", "n", F.size("shared").alias("known"), F.posexplode(F.slice("shared", F.lit(1), F.col("first"))).alias("at", "x"))
+    first = stored(shingles.sparkSession, first.select("node", "root", "n", (F.col("known") - F.col("at")).alias("left"), "x.shingle", "x.main", (F.col("x.rows") / SALTED).cast("int").alias("salts")))
+    one = first.where("root != main").withColumn("salt", F.explode(F.sequence(F.lit(0), "salts"))).alias("one")
+    other = first.withColumn("salt", F.pmod(F.xxhash64("node"), F.col("salts") + 1).cast("int")).alias("other")
+    near = f"least(one.left, other.left) * {100 + percent} >= {percent} * (one.n + other.n)"
+    once = "one.root != other.root AND (other.root = other.main OR one.node < other.node)"
+    pairs = one.join(other, F.expr(f"one.shingle = other.shingle AND one.salt = other.salt AND {once} AND {near}"))
+    return pairs.select(F.col("one.node").alias("a"), F.col("other.node").alias("b"), F.col("one.root").alias("one"), F.col("other.root").alias("other")).distinct()
+
+
 def _components(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> DataFrame:
     """``node, root`` of all sets.
 
     Each set is first held against the most similar of its candidates before it; that joins nearly all
     of a group with one comparison a set. All pairs that still lie in different components follow, so a
-    pair goes unconfirmed only where its ends are joined already. Sets in crowded regions are sorted
-    anew, by other values, and held against neighbours outside their component, until a turn finds no
-    further link.
+    pair goes unconfirmed only where its ends are joined already. Sets in crowded regions have
+    neighbours beyond the reach of the sorted orders; an exact join finds every link among them that
+    still joins two components.
     """
     spark = docs.sparkSession
     pairs = candidates(spark, sets, percent)
     roots = sets.select("node", F.col("node").alias("root"))
     closest = pairs.where("a != b").groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a"))
-    roots = _joined(docs, sets, roots, _apart(closest, roots), shingle, percent) or roots
-    roots = _joined(docs, sets, roots, _apart(pairs.where("a != b"), roots), shingle, percent) or roots
-    turn = 0
-    while not (crowded := pairs.where("a = b").select(F.col("a").alias("node"))).isEmpty():
-        turn += 1
-        near = stored(spark, sets.join(crowded, "node"))
-        pairs = candidates(spark, near, percent, turn)
-        further = _joined(docs, near, roots, _apart(pairs.where("a != b"), roots), shingle, percent)
-        if further is None:
-            break
-        roots = further
-    return roots
+    roots = _confirmed(docs, sets, roots, closest, shingle, percent)
+    roots = _confirmed(docs, sets, roots, pairs.where("a != b"), shingle, percent)
+    crowded = stored(spark, sets.join(pairs.where("a = b").select(F.col("a").alias("node")).distinct(), "node").select("node", "doc_id", "set_id"))
+    if crowded.isEmpty():
+        return roots
+    shingles = _shingled(docs, crowded, shingle)
+    return _joined(shingles, roots, stored(spark, crossing_pairs(shingles, roots, percent)), percent)
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:

@@ -104,6 +104,22 @@ def test_near_duplicates_equal_all_pairs(spark, size, percent):
     assert [(r.n_shingles, r.component_id, r.kept) for r in found] == [(len(s), g, g == k) for k, (s, g) in enumerate(zip(sets, group, strict=True))]
 
 
+def test_every_row_of_a_crowded_region_is_marked(spark):
+    same = near_duplicates.signature(np.arange(1, 50, dtype=np.uint64))
+    sets = spark.createDataFrame([(k, same.tobytes(), np.packbits(same & 1).tobytes()) for k in range(20)], "node long, signature binary, bits binary")
+    assert {r.a for r in near_duplicates.candidates(spark, sets, 80).where("a = b").collect()} == set(range(20))
+
+
+def test_pairs_between_components_miss_no_link(spark):
+    rng = np.random.default_rng(4)
+    sets = [sorted({*range(175), *rng.integers(200, 260, 35).tolist()}) for _ in range(150)]
+    root = [k if k % 3 else 0 for k in range(150)]
+    table = spark.createDataFrame(list(enumerate(sets)), "node long, shingles array<long>")
+    found = near_duplicates.crossing_pairs(table, spark.createDataFrame(list(enumerate(root)), "node long, root long"), 90)
+    links = {(a, b) for a, b in itertools.combinations(range(150), 2) if root[a] != root[b] and 100 * len({*sets[a]} & {*sets[b]}) >= 90 * len({*sets[a]} | {*sets[b]})}
+    assert links and links <= {(min(r.a, r.b), max(r.a, r.b)) for r in found.collect()}
+
+
 def test_article_without_what_surrounds_it():
     page = """<html><body class="has-sidebar"><header><h1>Site</h1></header><div class="menu"><a href=x>Home</a></div><div id="content">
     <h1>T &amp; x</h1><div class="body"><p>One <b>two</b><br>three &lt;b&gt;</p><p>Four five six seven eight nine ten eleven.<ul><li>a a<li>b b</ul></div>
