@@ -1,7 +1,8 @@
 """Licence names and clauses, written as word patterns over lower-case text.
 
 In a pattern a space stands for whatever separates two words (white space, hyphens, punctuation).
-The keyword is a literal that every match contains; a text without it is never searched.
+The keyword is a literal that every match contains, its words separated by single spaces; a text
+without it, whatever separates the words there, is never searched.
 """
 
 #: SPDX-style label | keyword | how the licence is named.
@@ -86,7 +87,7 @@ cdla-permissive | community data | community data licen[sc]e agreement permissiv
 cdla-sharing | community data | community data licen[sc]e agreement sharing
 ogl-uk | open government | open government licen[sc]e
 etalab-2 | licence ouverte | licence ouverte
-openrail | openrail | (creativeml |bigscience )?open ?rail( m)?( licen[sc]e)?
+openrail | rail | (creativeml |bigscience )?open ?rail( m)?( licen[sc]e)?
 rail | responsible ai | responsible ai licen[sc]e
 llama | llama | llama (2 |3 |3 1 |3 2 )?community licen[sc]e
 cc0-1 | cc0 | cc0( 1 0)?( universal)?
@@ -115,13 +116,13 @@ bsd-4 | advertising materials | all advertising materials mentioning features or
 apache-2 | on an | distributed on an as is basis without warranties or conditions of any kind
 gpl-3 | either version 3 | either version 3 of the licen[sc]e or (at your option )?any later version
 gpl-2 | either version 2 | either version 2 of the licen[sc]e or (at your option )?any later version
-lgpl-2.1 | either version 2.1 | either version 2 1 of the licen[sc]e or (at your option )?any later version
+lgpl-2.1 | either version 2 1 | either version 2 1 of the licen[sc]e or (at your option )?any later version
 mpl-2 | source code form | this source code form is subject to the terms of the mozilla public licen[sc]e
 zlib | be held liable | in no event will the authors be held liable for any damages arising from the use of this software
 unlicense | unencumbered | free and unencumbered software released into the public domain
 public-domain | public domain | (released|placed|dedicated) (in|into|to) the public domain
-bsl-1 | machine-executable | solely in the form of machine executable object code generated by a source language processor
-artistic-2 | copyright holder | this licen[sc]e establishes the terms under which a given free software package may be copied
+bsl-1 | machine executable | solely in the form of machine executable object code generated by a source language processor
+artistic-2 | establishes the terms | this licen[sc]e establishes the terms under which a given free software package may be copied
 ofl-1.1 | font software | the font software may be modified altered or added to
 proprietary | all rights reserved | all rights reserved
 proprietary | without the prior | without the prior written permission of the (author|publisher|copyright holder)s?

@@ -54,12 +54,19 @@ def _covered(span: tuple[int, int], kept: list[tuple]) -> bool:
     return any(a <= span[0] and span[1] <= b for a, b, *_ in kept)
 
 
-def _statements(text: bytes, gates: dict[bytes, list[Rule]]) -> list[tuple]:
+def _folded(data: np.ndarray, offsets: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The texts with one space for whatever separates two words, and where each text starts."""
+    inside = words.LETTERS[data]
+    kept = inside | np.insert(inside, 0, False)[:-1]
+    return np.where(inside, data, 32).astype(np.uint8)[kept].tobytes(), np.insert(np.cumsum(kept), 0, 0)[offsets]
+
+
+def _statements(text: bytes, folded: bytes, gates: dict[bytes, list[Rule]]) -> list[tuple]:
     """Byte spans of the rules' matches; one inside the span of an earlier rule's match is dropped.
 
-    Within a rank of rules the longest match comes first.
+    Within a rank of rules the longest match comes first. ``folded`` is the text as keywords are written.
     """
-    open_rules = [rule for word, own in gates.items() if word in text for rule in own]
+    open_rules = [rule for word, own in gates.items() if word in folded for rule in own]
     found = [(m.start(), m.end(), rule) for rule in open_rules for m in rule.pattern.finditer(text)]
     kept: list[tuple] = []
     for start, end, rule in sorted(found, key=lambda x: (-x[2].score, x[0] - x[1], x[0], x[2].label)):
@@ -77,9 +84,10 @@ def _scan(batches: Iterator[pa.RecordBatch], phrases: Mapping[str, str]) -> Iter
         for at, part in words.slices(batch.column("text")):
             found = words.split(part, words.LETTERS)
             data, matches = found.data.tobytes(), []
-            for a, b in pairwise(found.offsets):
+            folded, at_folded = _folded(found.data, found.offsets)
+            for (a, b), (c, d) in zip(pairwise(found.offsets), pairwise(at_folded), strict=True):
                 text = data[a:b]
-                own = _statements(text, gates)
+                own = _statements(text, folded[c:d], gates)
                 own += [(m.start(), m.end(), label, "phrase", 1.0, True) for word, p, label in always if word in text for m in p.finditer(text)]
                 spans = np.searchsorted(found.starts, [[a + x[0], a + x[1]] for x in own]) if own else []
                 base = np.searchsorted(found.starts, a)

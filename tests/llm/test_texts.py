@@ -10,6 +10,7 @@ import pytest
 
 from formbook.llm import articles, kneser_ney, language, licenses, near_duplicates, pieces, quality
 from formbook.llm.language import fit_languages, identify_languages
+from formbook.llm.license_rules import CLAUSES, NAMES
 
 ODD = ["", None, " \n\t ", "\x00", "é", "Under the MIT License. CC-BY NC 4.0\nunder, the mit LICENSE", "Apache License, Version 2.0" * 3, "word " * 30_000, "ß" * 5000]
 
@@ -35,6 +36,37 @@ def test_a_grant_covers_the_bare_name_inside_it(spark):
     assert (match.label, match.rule) == ("gpl-3", "grant")
 
 
+def _shortest(parts) -> str:
+    """A shortest text that a parsed pattern matches, without its optional parts."""
+    found = ""
+    for kind, value in parts:
+        match str(kind):
+            case "LITERAL":
+                found += chr(value)
+            case "IN":
+                found += chr(value[0][1]) if str(value[0][0]) == "LITERAL" else "\n"
+            case "ANY":
+                found += "x"
+            case "SUBPATTERN":
+                found += _shortest(value[-1])
+            case "BRANCH":
+                found += min((_shortest(x) for x in value[1]), key=len)
+            case "MAX_REPEAT" | "MIN_REPEAT":
+                found += _shortest(value[2]) * value[0]
+    return found
+
+
+def test_every_licence_rule_is_tried_however_its_words_are_separated(spark):
+    rules = [r for r in licenses.rules() if r.kind in ("name", "text")]
+    patterns = [line.split(" | ")[2] for table in (NAMES, CLAUSES) for line in table.strip().splitlines()]
+    texts = [_shortest(re._parser.parse(x.replace(" ?", "( )?"))).replace(" ", gap) for gap in (" ", "\n * ", "-") for x in patterns]
+    assert len(patterns) == len(rules)
+    found = {r.doc_id: r.matches for r in licenses.license_statements(docs(spark, texts)).collect()}
+    assert [texts[k] for k in range(len(texts)) if not found[k]] == []
+    wrapped = ["GNU General\nPublic License, version 3", "Creative\nCommons Attribution 4.0", "an Open RAIL-M model"]
+    assert [[m.label for m in r.matches] for r in licenses.license_statements(docs(spark, wrapped)).orderBy("doc_id").collect()] == [["gpl-3"], ["cc-by"], ["openrail"]]
+
+
 def test_pieces_decode_to_the_text(spark):
     encoded = pieces.encode_pieces(docs(spark, [*ODD, "▁ a ▁▁b", "日本語 \U0001f600", "a￿b"]))
     texts = {r.doc_id: r.text for r in pieces.decode_pieces(encoded).collect()}
