@@ -1,7 +1,7 @@
 """From raw documents to token ids: quality, language, near duplicates, source mix, encoding.
 
 Each stage is ``(name, function)``; the function takes ``(spark, docs, source_dir)`` and works on all
-that the stage before it kept. Stages pass on the columns of documents; the last gives piece ids.
+that the stage before it kept. Stages pass on the columns of documents; the last gives piece ids and the place in the mix.
 """
 
 from __future__ import annotations
@@ -38,15 +38,25 @@ def one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
     return _only(docs, near_duplicates(docs).where("kept")).dropDuplicates(["doc_id"])
 
 
+PLACE = ADDED[:2]
+
+
+def _in_mix_order(docs: DataFrame) -> DataFrame:
+    return mix_sources(docs).repartitionByRange(*PLACE).sortWithinPartitions(*PLACE)
+
+
 def mixed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents, written in an order that mixes the sources to their shares."""
-    order = list(ADDED[:2])
-    return mix_sources(docs).repartitionByRange(*order).sortWithinPartitions(*order).select(docs.columns)
+    return _in_mix_order(docs).select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Piece ids of every document, in the order of the mix."""
-    return encode_pieces(docs)
+    """Piece ids of every document, in the order of the mix and with ``mix_slot, mix_place`` to restore it.
+
+    Stored documents are read back in any order, so they are placed again; the same documents always
+    get the same places.
+    """
+    return encode_pieces(_in_mix_order(docs), keep=PLACE)
 
 
 STAGES = [

@@ -6,7 +6,7 @@ import math
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache, partial
 
 import numpy as np
@@ -139,7 +139,8 @@ def _encode(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.R
         found = [own.encode(text or "") for text in texts.to_pylist()]
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *found])), mask=texts.is_null())
-        yield pa.record_batch([batch.column("doc_id"), ids], ["doc_id", "piece_ids"])
+        others = [x for x in batch.schema.names if x not in ("doc_id", "text")]
+        yield pa.record_batch([batch.column("doc_id"), ids, *map(batch.column, others)], ["doc_id", "piece_ids", *others])
 
 
 def _decode(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
@@ -154,13 +155,15 @@ def _model(model_file: str | None) -> str:
     return model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
-def encode_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id, piece_ids`` for every row of ``docs(doc_id, text)``; a null text has null ids.
 
     ``model_file`` must stand at the same path on every machine; it defaults to the 32k vocabulary
-    in the folder that TOKENIZER_DIR names. An empty text has no ids. Other columns are ignored.
+    in the folder that TOKENIZER_DIR names. An empty text has no ids. Columns named in
+    ``keep`` follow, others are ignored. Rows stay in their order within a partition.
     """
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(partial(_encode, model_file=_model(model_file)), "doc_id long, piece_ids array<int>")
+    kept = "".join(f", {name} {docs.schema[name].dataType.simpleString()}" for name in keep)
+    return docs.select(F.col("doc_id").cast("long"), "text", *keep).mapInArrow(partial(_encode, model_file=_model(model_file)), f"doc_id long, piece_ids array<int>{kept}")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
