@@ -21,37 +21,52 @@ RAW = frozenset("script style title textarea noscript iframe template xmp".split
 BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split())
 #: An open element on the left ends where one on the right starts, within the same list or table.
 ENDED_BY = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr tbody tfoot thead", "table"), "td": ("td th tr tbody tfoot", "table"), "th": ("td th tr tbody tfoot", "table"), "option": ("option", "select")}
-#: Elements, and words of class, id and role, that mark what surrounds an article.
+#: Elements, and names in class, id and role, that mark what surrounds an article.
 AROUND = frozenset("nav footer aside form button select menu dialog svg canvas object audio video".split())
 AROUND_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsored sponsor promo promotion banner sidebar navigation nav navbar menu breadcrumb breadcrumbs pagination pager"
     " footer masthead contentinfo complementary cookie cookies consent gdpr notice notices alert popup modal overlay dialog comment comments disqus replies respond"
     " share sharing social related recommended newsletter subscribe subscription signup login search toolbar widget skip".split()
 )
+#: Of these, what readers wrote; it may be longer than the article.
+REMARKS = frozenset("comment comments disqus replies respond".split())
+#: Words that only say where such a part stands or what it is made of: "left-sidebar", "comment-list".
+PLACING = frozenset("site page main global left right top bottom upper lower primary secondary inner outer wrapper wrap container area box section block bar list item items post posts article link links button buttons slot unit form header".split())
 ARTICLE = frozenset(("article", "main"))
 
 
 class Node:
-    __slots__ = ("chars", "children", "link_chars", "link_tags", "name", "parts", "tags", "parent")
+    __slots__ = ("around", "chars", "children", "link_chars", "link_tags", "name", "parts", "tags", "parent")
 
-    def __init__(self, name: str, parent: Node | None):
-        self.name, self.parent, self.parts, self.children = name, parent, [], []
+    def __init__(self, name: str, parent: Node | None, around: frozenset[str] = frozenset()):
+        self.name, self.parent, self.parts, self.children, self.around = name, parent, [], [], around
         self.chars = self.tags = self.link_chars = self.link_tags = 0
 
 
 def _surrounds(name: str, attributes: str, in_article: bool) -> bool:
-    if name in AROUND or name == "header" and not in_article:
-        return True
+    """Whether the element is never article text, whatever it holds."""
+    return name in AROUND or name == "header" and not in_article or bool(attributes and name not in ("html", "body") and name not in ARTICLE and _HIDDEN.search(attributes))
+
+
+def _around(name: str, attributes: str, in_article: bool) -> frozenset[str]:
+    """The words by which the element's names say that it surrounds an article.
+
+    A name counts as a whole: "cookie-notice" and "left-sidebar" do, "has-sidebar" and "text-widget" do not.
+    """
     if not attributes or name in ("html", "body") or name in ARTICLE:
-        return False
-    if _HIDDEN.search(attributes):
-        return True
-    named = {word for m in _NAMED.finditer(attributes) for word in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return not named.isdisjoint(AROUND_NAMES) or "header" in named and not in_article
+        return frozenset()
+    found: set[str] = set()
+    for m in _NAMED.finditer(attributes):
+        for one in (m[1] or m[2] or m[3] or "").lower().split():
+            words = set(re.findall("[a-z]+", one))
+            telling = words & AROUND_NAMES or words & {"header"} if not in_article else words & AROUND_NAMES
+            if telling and words <= AROUND_NAMES | PLACING:
+                found |= telling
+    return frozenset(found)
 
 
 def parse(page: str) -> Node:
-    """The page's elements with their texts; what surrounds an article is left out."""
+    """The page's elements with their texts, without those that never hold an article."""
     root = here = Node("html", None)
     skipping: list[str] = []
     at, articles, lower = 0, 0, None
@@ -100,7 +115,7 @@ def parse(page: str) -> Node:
             here.parts.append("\n" if name in BLOCKS else " ")
             skipping.append(name)
         elif name not in ("html", "body") and not m[3].endswith("/"):
-            node = Node(name, here)
+            node = Node(name, here, _around(name, m[3], articles > 0))
             here.parts.append(node)
             here.children.append(node)
             here = node
@@ -127,6 +142,38 @@ def _closed_before(name: str, here: Node) -> tuple[Node, int]:
     return here, left
 
 
+def _without_surroundings(root: Node) -> None:
+    """Take out the elements whose names say that they surround an article.
+
+    One that holds the article element is a wrapper and stays; so does one with most of the page's
+    unlinked text, unless the page has an article element elsewhere.
+    """
+    nodes = [(root, False, False)]  # with whether it stands in a link, and in an article
+    for node, linked, inside in nodes:
+        nodes.extend((x, linked or x.name == "a", inside or x.name in ARTICLE) for x in node.children)
+    if not any(node.around for node, *_ in nodes):
+        return
+    plain: dict[int, int] = {}
+    holds: set[int] = set()
+    for node, linked, _ in reversed(nodes):
+        own = 0 if linked else sum(len("".join(p.split())) for p in node.parts if not isinstance(p, Node))
+        plain[id(node)] = own + sum(plain[id(x)] for x in node.children)
+        if node.name in ARTICLE or any(id(x) in holds for x in node.children):
+            holds.add(id(node))
+
+    def wraps(node: Node, inside: bool) -> bool:
+        if node.around & REMARKS:
+            return False
+        most = 2 * plain[id(node)] > plain[id(root)]
+        return most if inside or id(root) not in holds else id(node) in holds
+
+    for node, _, inside in nodes:
+        out = {id(x) for x in node.children if x.around and not wraps(x, inside)}
+        if out:
+            node.parts = [("\n" if p.name in BLOCKS else " ") if isinstance(p, Node) and id(p) in out else p for p in node.parts]
+            node.children = [x for x in node.children if id(x) not in out]
+
+
 def _measure(root: Node) -> list[Node]:
     """All nodes, parents first, with characters and tags of their subtrees."""
     nodes, at = [root], 0
@@ -186,6 +233,7 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     root = parse(page)
+    _without_surroundings(root)
     nodes = _measure(root)
     if not root.chars:
         return ""

@@ -161,6 +161,20 @@ def test_article_without_what_surrounds_it():
     assert [articles.main_text(x) for x in (None, "", "<p", "<nav>x</nav>", "plain  text")] == ["", "", "<p", "", "plain text"]
 
 
+def test_wrappers_named_after_what_they_lack_keep_their_article():
+    body = "<p>One two three four five six seven eight.</p><p>Nine ten eleven twelve thirteen.</p>"
+    want = "One two three four five six seven eight.\nNine ten eleven twelve thirteen."
+    side = '<div class="left-sidebar"><p>Side text</p></div><div class="comments"><article><p>' + "A reader's remark. " * 20 + "</p></article></div>"
+    for page in (
+        f'<div class="content has-sidebar">{body}</div>{side}',
+        f'<article><div class="elementor-widget elementor-widget-text-editor">{body}</div></article>{side}',
+        f'<div class="widget"><main>{body}</main></div>{side}',
+    ):
+        assert articles.main_text(f"<html><body>{page}</body></html>") == want
+    assert articles.main_text(f'<html><body><div class="notice">{body}</div><div class="share">Share</div></body></html>') == want
+    assert articles.main_text(f'<html><body><div class="ad">{"Buy this now. " * 30}</div><article>{body}</article></body></html>') == want
+
+
 def test_empty_tables(spark):
     none = docs(spark, ["x"], lang=["en"]).limit(0)
     assert near_duplicates.near_duplicates(none).count() == 0
