@@ -1,19 +1,19 @@
 """Skill ratings of contest entrants (TrueSkill, Herbrich, Minka and Graepel, 2006).
 
-Each contest is a ranking of single-entrant teams without draws.  The update of one contest is
-the factor-graph message passing of the paper, run per contest in a grouped pandas function.
-
-Ratings are sequential: a contest needs its entrants' ratings after their previous contests.
-Contests that share no entrant are independent, so the job runs in *waves*: every contest of a
-wave is rated in parallel and written to the shared work folder, and the next wave reads the
-ratings it depends on from there, so no lineage grows across waves.
+Each contest is a ranking of single-entrant teams without draws, updated by the factor-graph message
+passing of the paper.
+
+Ratings are sequential: a contest needs its entrants' ratings after their previous contests. The
+calendar is cut into periods of a few hundred contests. Inside a period, contests that share
+entrants, directly or over others, form a group; each group is rated in order by one task, and groups
+side by side. A period starts from the ratings that earlier ones have written to the shared work
+folder, so no lineage grows and a lost executor costs at most one period's work.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -53,12 +53,13 @@ def rate_ranking(mu: np.ndarray, sigma: np.ndarray, beta: float = BETA, tau: flo
     var_skill = sigma ** 2 + tau ** 2
     if n < 2:
         return mu.astype(float).copy(), np.sqrt(var_skill)
-    # message from each skill to its performance: N(mu, var_skill + beta^2), in natural parameters
-    perf_pi = 1.0 / (var_skill + beta ** 2)
-    perf_tau = mu * perf_pi
-    left_pi = np.zeros(n); left_tau = np.zeros(n)      # from the difference factor above (k-1)
-    right_pi = np.zeros(n); right_tau = np.zeros(n)    # from the difference factor below (k)
-    trunc_pi = np.zeros(n - 1); trunc_tau = np.zeros(n - 1)
+    # message from each skill to its performance: N(mu, var_skill + beta^2), in natural parameters; the loop
+    # below reads single numbers, which plain lists give faster than arrays
+    perf_pi = (1.0 / (var_skill + beta ** 2)).tolist()
+    perf_tau = (mu * perf_pi).tolist()
+    left_pi, left_tau = [0.0] * n, [0.0] * n      # from the difference factor above (k-1)
+    right_pi, right_tau = [0.0] * n, [0.0] * n    # from the difference factor below (k)
+    trunc_pi, trunc_tau = [0.0] * (n - 1), [0.0] * (n - 1)
 
     def cavities(k: int):
         # t_k without factor k's message, and t_{k+1} without factor k's message
@@ -104,7 +105,7 @@ def rate_ranking(mu: np.ndarray, sigma: np.ndarray, beta: float = BETA, tau: flo
     send(0, upper=True)
     send(n - 2, upper=False)
     # message from the performance side back to each skill, widened by the performance noise
-    up_pi, up_tau = left_pi + right_pi, left_tau + right_tau
+    up_pi, up_tau = np.add(left_pi, right_pi), np.add(left_tau, right_tau)
     up_v = 1.0 / up_pi + beta ** 2
     up_m = up_tau / up_pi
     post_pi = 1.0 / var_skill + 1.0 / up_v
@@ -125,103 +126,79 @@ def match_quality(mu: np.ndarray, sigma: np.ndarray, beta: float = BETA) -> floa
 
 
 RATED_SCHEMA = ("contest string, entity string, mu_before double, sigma_before double, "
-                "mu_after double, sigma_after double")
-RATED_SCHEMA_COLUMNS = ["contest", "entity", "mu_before", "sigma_before", "mu_after", "sigma_after"]
+                "mu_after double, sigma_after double, latest boolean")
 
 
 def _rate_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["rank", "entity"])
-    mu = pdf["mu"].fillna(MU).to_numpy(dtype=float)
-    sigma = pdf["sigma"].fillna(SIGMA).to_numpy(dtype=float)
-    new_mu, new_sigma = rate_ranking(mu, sigma)
-    return pd.DataFrame({"contest": pdf["contest"].to_numpy(), "entity": pdf["entity"].to_numpy(),
-                         "mu_before": mu, "sigma_before": sigma, "mu_after": new_mu, "sigma_after": new_sigma})
-
-
-def assign_waves(entries: DataFrame, contest: str, entity: str, order: Sequence[str]) -> DataFrame:
-    """Wave number per contest: contests of one wave share no entrant, and each entrant's contests
-    fall in increasing waves.  Waves follow the days (``order[0]``); inside a day, a contest waits
-    for the earlier same-day contests of its entrants (a longest-path count that converges in as
-    many rounds as the longest same-day chain, usually one)."""
-    day = order[0]
-    w = Window.partitionBy(entity, day).orderBy(*order[1:], contest)
-    e = entries.select(contest, entity, *order).withColumn("_prev", F.lag(contest, 1).over(w)).cache()
-    sub = e.select(contest, day).distinct().withColumn("_sub", F.lit(0))
+    """Rate the contests of a group in order; ``latest`` marks each entity's last one."""
+    pdf = pdf.sort_values(["at", "contest", "rank", "entity"])
+    entities = pdf["entity"].to_numpy()
+    state = dict(zip(entities, zip(pdf["mu"].fillna(MU), pdf["sigma"].fillna(SIGMA))))
+    starts = np.flatnonzero(np.append(True, pdf["contest"].to_numpy()[1:] != pdf["contest"].to_numpy()[:-1]))
+    before, after = np.empty((len(pdf), 2)), np.empty((len(pdf), 2))
+    for lo, hi in zip(starts, np.append(starts[1:], len(pdf))):
+        before[lo:hi] = [state[e] for e in entities[lo:hi]]
+        after[lo:hi] = np.column_stack(rate_ranking(before[lo:hi, 0], before[lo:hi, 1]))
+        state.update(zip(entities[lo:hi], map(tuple, after[lo:hi])))
+    return pd.DataFrame({"contest": pdf["contest"].to_numpy(), "entity": entities, "mu_before": before[:, 0], "sigma_before": before[:, 1],
+                         "mu_after": after[:, 0], "sigma_after": after[:, 1], "latest": ~pdf["entity"].duplicated(keep="last").to_numpy()})
+
+
+def with_periods(entries: DataFrame, day: str, contest: str, contests: int) -> DataFrame:
+    """``entries`` with ``period``, from 0: consecutive days with about ``contests`` contests, or one day with more."""
+    days = entries.groupBy(day).agg(F.count_distinct(contest).alias("n"))
+    before = F.sum("n").over(Window.orderBy(day)) - F.col("n")  # a row per day: bounded by the calendar
+    return entries.join(days.select(day, F.floor(before / contests).cast("int").alias("period")), day)
+
+
+def with_groups(entries: DataFrame) -> DataFrame:
+    """``entries(period, contest, entity)`` with ``group``: contests of a period that are linked by shared entities.
+
+    All periods are labelled together. A contest takes the smallest label of its entities and they take
+    the smallest of their contests, until no label changes.
+    """
+    labels = entries.groupBy("period", "entity").agg(F.min("contest").alias("group")).checkpoint()
     while True:
-        prev = e.join(sub.select(F.col(contest).alias("_prev"), F.col("_sub").alias("_psub")), "_prev", "left")
-        new = prev.groupBy(contest, day).agg(F.max(F.coalesce(F.col("_psub") + 1, F.lit(0))).alias("_sub")).checkpoint()
-        changed = new.join(sub.withColumnRenamed("_sub", "_old"), [contest, day]).filter(F.col("_sub") != F.col("_old")).limit(1).count()
-        sub = new
-        if not changed:
-            break
-    # one row per (day, sub-wave): a calendar-bounded table, ranked in one small task
-    slots = sub.select(day, "_sub").distinct().withColumn("wave", F.dense_rank().over(Window.orderBy(day, "_sub")))
-    e.unpersist()
-    return sub.join(slots, [day, "_sub"]).select(contest, "wave")
-
-
-def rate_in_waves(entries: DataFrame, contest: str, entity: str, rank: str, wave: str, workdir: str,
-                  compact_every: int = 16) -> DataFrame:
-    """Rate every contest wave by wave; returns (contest, entity, mu/sigma before and after).
-
-    ``entries`` holds one row per (contest, entity) with its finishing rank and wave.  Each entry
-    knows the entity's previous contest and its wave, so a wave reads only the written ratings
-    of the waves it depends on: one distributed job per wave (join, grouped rating, write), with
-    no state table whose lineage grows.  The entries are stored partitioned by wave, so each wave
-    scans only its own rows.
+        contests = entries.join(labels, ["period", "entity"]).groupBy("period", "contest").agg(F.min("group").alias("group"))
+        smaller = entries.join(contests, ["period", "contest"]).groupBy("period", "entity").agg(F.min("group").alias("smaller"))
+        labels = labels.join(smaller, ["period", "entity"]).checkpoint()
+        settled = labels.where("smaller < group").isEmpty()
+        labels = labels.select("period", "entity", F.col("smaller").alias("group"))
+        if settled:
+            return entries.join(labels, ["period", "entity"])
+
+
+def rate_contests(entries: DataFrame, workdir: str, contests: int = 400, compact_every: int = 16) -> DataFrame:
+    """``contest, entity`` with mu and sigma before and after, for ``entries(contest, entity, rank, day, at)``.
+
+    Contests are rated in the order of ``at`` (then contest), which must not run against ``day``. Each
+    period of about ``contests`` contests is one job. It reads the ratings of the periods since the last
+    summary, which holds the latest one of every entity.
     """
     spark = entries.sparkSession
-    ew = Window.partitionBy(entity).orderBy(wave, contest)
-    base = entries.select(F.col(contest).alias("contest"), F.col(entity).alias("entity"), F.col(rank).alias("rank"),
-                          F.col(wave).alias("wave"), F.lag(contest, 1).over(ew).alias("prev_contest"),
-                          F.lag(wave, 1).over(ew).alias("prev_wave"))
-    base.write.mode("errorifexists").partitionBy("wave").parquet(f"{workdir}/entries")
-    base = spark.read.parquet(f"{workdir}/entries")
-    needs: dict[int, set[int]] = {}
-    n_waves = 0
-    # (wave, earlier wave) pairs: at most waves x distinct look-back waves, a small list
-    for row in base.select("wave", "prev_wave").distinct().collect():
-        n_waves = max(n_waves, row["wave"])
-        if row["prev_wave"] is not None:
-            needs.setdefault(row["wave"], set()).add(row["prev_wave"])
-    # Consecutive waves whose entrants' previous contests all lie before the first of them are
-    # independent of each other, so they are rated together in one job.
-    batches, start = [], 1
-    for w in range(1, n_waves + 1):
-        if any(p >= start for p in needs.get(w, ())):
-            batches.append((start, w - 1))
-            start = w
-    if n_waves:
-        batches.append((start, n_waves))
-    batch_of = {w: i for i, (lo, hi) in enumerate(batches) for w in range(lo, hi + 1)}
-    state, state_upto = None, -1   # compacted latest rating per entity, covering batches <= state_upto
-    for i, (lo, hi) in enumerate(batches):
-        part = base.filter(F.col("wave").between(lo, hi))
-        wanted = sorted({batch_of[p] for w in range(lo, hi + 1) for p in needs.get(w, ())})
-        recent = [k for k in wanted if k > state_upto]
-        sources = [f"{workdir}/rated/batch={k}" for k in recent]
-        if state is not None and any(k <= state_upto for k in wanted):
-            sources.append(state)
-        if sources:
-            prev = spark.read.schema(RATED_SCHEMA).parquet(*sources).select(
-                F.col("contest").alias("prev_contest"), "entity", F.col("mu_after").alias("mu"),
-                F.col("sigma_after").alias("sigma"))
-            part = part.join(prev, ["prev_contest", "entity"], "left")
+    entries = entries.select("contest", "entity", "rank", "day", "at")
+    base = with_groups(with_periods(entries, "day", "contest", contests).checkpoint())
+    base.write.mode("errorifexists").partitionBy("period").parquet(f"{workdir}/entries")
+    base = spark.read.schema(base.schema).parquet(f"{workdir}/entries")
+    periods = base.agg(F.max("period")).first()[0]
+    if periods is None:
+        return spark.createDataFrame([], RATED_SCHEMA).drop("latest")
+    rated = f"{RATED_SCHEMA}, period int"
+    summary, recent = None, []
+    for period in range(periods + 1):
+        known = [spark.read.schema(rated).option("basePath", f"{workdir}/rated").parquet(*recent)] if recent else []
+        known += [spark.read.schema(rated).parquet(summary)] if summary else []
+        part = base.filter(F.col("period") == period)
+        if known:
+            every = known[0] if len(known) == 1 else known[0].unionByName(known[1])
+            last = every.filter("latest").groupBy("entity").agg(F.max_by(F.struct(*every.columns), "period").alias("x"))
+            if len(recent) == compact_every:
+                summary, recent = f"{workdir}/summary/period={period}", []
+                last.select("x.*").write.mode("errorifexists").parquet(summary)
+                last = spark.read.schema(rated).parquet(summary).select("entity", F.struct("mu_after", "sigma_after").alias("x"))
+            part = part.join(last.select("entity", F.col("x.mu_after").alias("mu"), F.col("x.sigma_after").alias("sigma")), "entity", "left")
         else:
-            part = part.select("*", F.lit(None).cast("double").alias("mu"), F.lit(None).cast("double").alias("sigma"))
-        part.groupBy("contest").applyInPandas(_rate_group, RATED_SCHEMA) \
-            .write.mode("errorifexists").parquet(f"{workdir}/rated/batch={i}")
-        if (i + 1) % compact_every == 0:
-            # latest rating of every entity so far: the previous state plus the batches since it
-            paths = [f"{workdir}/rated/batch={k}" for k in range(state_upto + 1, i + 1)] + ([state] if state else [])
-            rows = spark.read.schema(RATED_SCHEMA).parquet(*paths)
-            latest = rows.join(base.select(F.col("contest"), F.col("entity"), F.col("wave").alias("_w")),
-                               ["contest", "entity"])
-            lw = Window.partitionBy("entity").orderBy(F.col("_w").desc())
-            latest = latest.withColumn("_r", F.row_number().over(lw)).filter("_r = 1").select(*RATED_SCHEMA_COLUMNS)
-            state = f"{workdir}/state/upto={i}"
-            latest.write.mode("errorifexists").parquet(state)
-            state_upto = i
-    if n_waves == 0:
-        return spark.createDataFrame([], RATED_SCHEMA)
-    return spark.read.schema(RATED_SCHEMA + ", batch int").parquet(f"{workdir}/rated").drop("batch")
+            part = part.withColumns({c: F.lit(None).cast("double") for c in ("mu", "sigma")})
+        recent.append(f"{workdir}/rated/period={period}")
+        part.groupBy("group").applyInPandas(_rate_group, RATED_SCHEMA).write.mode("errorifexists").parquet(recent[-1])
+    return spark.read.schema(rated).parquet(f"{workdir}/rated").drop("latest", "period")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,26 +16,24 @@ from formbook.sources.tables import RaceData
 
 
 def _participants(sp: DataFrame) -> DataFrame:
-    """Runners with a finishing position, ranked by position then horse number (no draws)."""
+    """Runners with a finishing position, ranked by position then horse number (no draws), in start order."""
     df = sp.filter(F.col("has_result") & F.col("position").isNotNull())
     rank = F.row_number().over(Window.partitionBy("race_key").orderBy("position", "horse_no"))
-    return df.select(*KEY, "horse_id", "race_date", "start_ts", rank.alias("finish_rank"))
+    # A race without a start time comes first on its day.
+    at = F.concat_ws(" ", F.col("race_date").cast("string"), F.coalesce(F.col("start_ts").cast("string"), F.lit("")), "race_key")
+    return df.select(*KEY, "horse_id", F.col("race_date").alias("day"), at.alias("at"), rank.alias("rank"))
 
 
 def _workdir(spark: SparkSession, source_dir: str, name: str) -> str:
     return RaceData.of(spark, source_dir).path(f"{name}_{uuid.uuid4().hex}")
 
 
-def skill_ratings_of(spark: SparkSession, sp: DataFrame, workdir: str, compact_every: int = 16) -> DataFrame:
-    parts = _participants(sp)
-    parts = parts.withColumn("_ts", F.coalesce(F.col("start_ts"), F.to_timestamp_ntz(F.col("race_date").cast("string"))))
-    waves = ratings.assign_waves(parts, "race_key", "horse_id", ["race_date", "_ts"])
-    entries = parts.join(waves, "race_key")
-    rated = ratings.rate_in_waves(entries, "race_key", "horse_id", "finish_rank", "wave", workdir, compact_every)
-    out = parts.join(rated.withColumnRenamed("contest", "race_key").withColumnRenamed("entity", "horse_id"),
-                     ["race_key", "horse_id"])
-    return out.select(*KEY, "horse_id", "mu_before", "sigma_before", "mu_after", "sigma_after",
-                      (F.col("mu_before") - 3 * F.col("sigma_before")).alias("conservative"))
+def skill_ratings_of(spark: SparkSession, sp: DataFrame, workdir: str, contests: int = 400, compact_every: int = 16) -> DataFrame:
+    parts = _participants(sp).withColumns({"contest": F.col("race_key"), "entity": F.col("horse_id")})
+    rated = ratings.rate_contests(parts, workdir, contests, compact_every)
+    return parts.join(rated, ["contest", "entity"]).select(
+        *KEY, "horse_id", "mu_before", "sigma_before", "mu_after", "sigma_after",
+        (F.col("mu_before") - 3 * F.col("sigma_before")).alias("conservative"))
 
 
 def skill_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,12 +44,15 @@ def skill_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def contest_quality_of(rated: DataFrame) -> DataFrame:
-    def quality(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = ratings.match_quality(pdf["mu_before"].to_numpy(float), pdf["sigma_before"].to_numpy(float))
-        return pd.DataFrame({"race_key": [pdf["race_key"].iloc[0]], "n": [len(pdf)], "quality": [q]})
-
-    return rated.select("race_key", "mu_before", "sigma_before").groupBy("race_key").applyInPandas(
-        quality, "race_key string, n int, quality double")
+    """Draw probability of each field of single entrants, from sums over its runners."""
+    mu, beta2 = F.col("mu_before"), ratings.BETA ** 2
+    v = F.pow("sigma_before", F.lit(2)) + beta2
+    s = rated.groupBy("race_key").agg(
+        F.count(F.lit(1)).cast("int").alias("n"), F.sum(F.ln(v)).alias("ln_v"), F.sum(1 / v).alias("inverse"),
+        F.sum(mu * mu / v).alias("squares"), F.sum(mu / v).alias("means"))
+    ln_q = (F.ln("n") + (F.col("n") - 1) * F.ln(F.lit(beta2)) - F.col("ln_v") - F.ln("inverse")
+            - F.col("squares") + F.col("means") * F.col("means") / F.col("inverse")) / 2
+    return s.select("race_key", "n", F.when(F.col("n") == 1, 1.0).otherwise(F.exp(ln_q)).alias("quality"))
 
 
 def contest_quality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,10 +75,8 @@ def conditional_ratings_of(spark: SparkSession, sp: DataFrame, conditions: DataF
     ex = parts.select("*", F.explode(items).alias("_s")).select("*", "_s.kind", "_s.value").drop("_s")
     ex = ex.filter(F.col("value").isNotNull())
     ex = ex.withColumn("contest", F.concat_ws("|", "race_key", "kind")) \
-           .withColumn("entity", F.concat_ws("|", "horse_id", "kind", "value")) \
-           .withColumn("_ts", F.coalesce(F.col("start_ts"), F.to_timestamp_ntz(F.col("race_date").cast("string"))))
-    waves = ratings.assign_waves(ex.select("contest", "entity", "race_date", "_ts"), "contest", "entity", ["race_date", "_ts"])
-    rated = ratings.rate_in_waves(ex.join(waves, "contest"), "contest", "entity", "finish_rank", "wave", workdir)
+           .withColumn("entity", F.concat_ws("|", "horse_id", "kind", "value"))
+    rated = ratings.rate_contests(ex, workdir)
     got = ex.join(rated, ["contest", "entity"]).groupBy(*KEY).pivot("kind", list(SCOPES)).agg(F.first("mu_before"))
     base = sp.filter(F.col("has_result") & F.col("position").isNotNull()).select(*KEY)
     out = base.join(got, KEY, "left").select(*KEY, *[F.col(k).alias(f"mu_{k}") for k in SCOPES])

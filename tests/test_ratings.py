@@ -1,4 +1,4 @@
-"""Wave-parallel ratings equal a plain sequential rating loop over the same races."""
+"""Ratings by period and group equal a plain sequential rating loop over the same races."""
 
 import os
 import tempfile
@@ -11,10 +11,10 @@ from formbook.plans import ratings as rating_jobs
 from formbook.plans.spine import spine
 
 
-def test_waves_equal_sequential_loop(spark, data_dir):
+def test_ratings_equal_sequential_loop(spark, data_dir):
     d = os.path.join(data_dir, "sf0.001")
-    # compacting the rating state every two batches exercises the state path on a small sample
-    rated = rating_jobs.skill_ratings_of(spark, spine(spark, d), tempfile.mkdtemp(prefix="rating-waves-"), compact_every=2)
+    # short periods and a summary after every second one, so that a small sample goes through all of them
+    rated = rating_jobs.skill_ratings_of(spark, spine(spark, d), tempfile.mkdtemp(prefix="ratings-"), contests=4, compact_every=2)
     got = {(r.race_key, r.horse_no): (r.mu_after, r.sigma_after) for r in rated.collect()}
     rows = (spine(spark, d).filter(F.col("has_result") & F.col("position").isNotNull())
             .select("race_key", "horse_no", "horse_id", "race_date", "start_ts", "position").collect())
@@ -35,3 +35,12 @@ def test_waves_equal_sequential_loop(spark, data_dir):
     assert set(got) == set(want)
     for key, (m, s) in want.items():
         assert abs(got[key][0] - m) < 1e-9 and abs(got[key][1] - s) < 1e-9
+
+
+def test_quality_of_even_and_lone_fields(spark):
+    rows = [("two", 25.0, 25 / 3)] * 2 + [("one", 30.0, 2.0)] + [("many", 20.0 + k, 1.0 + k / 9) for k in range(18)]
+    got = {r.race_key: (r.n, r.quality) for r in rating_jobs.contest_quality_of(
+        spark.createDataFrame(rows, "race_key string, mu_before double, sigma_before double")).collect()}
+    assert got["one"] == (1, 1.0) and got["two"][0] == 2 and abs(got["two"][1] - 0.4472) < 1e-4
+    many = np.array([r[1:] for r in rows if r[0] == "many"])
+    assert abs(got["many"][1] / ratings.match_quality(many[:, 0], many[:, 1]) - 1) < 1e-9
