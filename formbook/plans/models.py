@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from formbook.functions.calendar import season_name
 from formbook.operators import history, metrics, profile
+from formbook.operators.neighbours import nearest_rows
 from formbook.plans.features import KEY, RACE, H
 from formbook.plans.spine import spine, start_order
 from formbook.plans.staging import VENDOR_INDICES
@@ -445,69 +446,55 @@ def shapley_attributions(spark: SparkSession, source_dir: str, permutations: int
     return phi.withColumn("mean_abs_phi", mean_abs)
 
 
-def smote_oversample(spark: SparkSession, source_dir: str, k: int = 5, projections: int = 16, reach: int = 8) -> DataFrame:
-    """Balance the training place label with synthetic minority rows (SMOTE, Chawla et al. 2002).
+def synthetic_rows(minority: DataFrame, need: int, k: int = 5) -> DataFrame:
+    """``need`` rows between minority rows and their nearest ones (SMOTE, Chawla et al. 2002).
 
-    Neighbours are found without pairing every minority row with every other: rows are sorted
-    along ``projections`` seeded random directions (within equal-frequency buckets of each
-    projection), the ``reach`` rows on either side in each order become candidates, and the ``k``
-    nearest candidates by Euclidean distance on standardised features are kept.  Each minority row
-    then yields its share of the synthetic rows, each on the segment towards one of its neighbours.
+    ``minority(race_key, horse_no, features)`` is turned into base row, neighbour, ``weight``, ``distance``
+    and the features at that weight between the two. Every base row yields its share, each row towards
+    one of its ``k`` nearest others, drawn by a seeded hash.
     """
-    rows, space = _prepared(spark, source_dir)
+    rows = minority.withColumn("id", F.concat_ws("|", *KEY))
+    n = rows.count()
+    if need <= 0 or n < 2:
+        rows, need, n = rows.limit(0), 0, 1
+    per, extra = divmod(need, n)
+    hashed = rows.select("id", F.lit(0).alias("all"), F.xxhash64(F.lit(SEED), "id").alias("h")).withColumn("part", F.pmod("h", F.lit(1024)))
+    place = history.sequence_numbers(hashed, "all", "part", [F.col("h"), F.col("id")], "place")
+    share = F.lit(per) + (F.col("place") <= extra).cast("int")
+    made = place.filter(share > 0).select("id", F.explode(F.sequence(F.lit(1), share)).alias("copy"))
+    found = nearest_rows(rows.select("id", "features"), k).groupBy("id").agg(F.array_sort(F.collect_list(F.struct("rank", "other", "distance"))).alias("near"))
+    pick = F.pmod(F.xxhash64(F.lit(SEED), "id", "copy"), F.size("near")).cast("int")
+    weight = F.pmod(F.xxhash64(F.lit(SEED + 1), "id", "copy"), F.lit(1_000_003)) / F.lit(1_000_003.0)
+    made = made.join(found, "id").select("id", weight.alias("weight"), F.get("near", pick).alias("x")).select("id", "weight", "x.other", "x.distance")
+    ends = rows.select("id", *KEY, "features")
+    other = rows.select(F.col("id").alias("other"), *(F.col(c).alias(f"neighbour_{c}") for c in (*KEY, "features")))
+    between = F.zip_with("features", "neighbour_features", lambda a, b: a + F.col("weight") * (b - a))
+    return made.join(ends, "id").join(other, "other").select(*KEY, *(f"neighbour_{c}" for c in KEY), "weight", "distance", between.alias("features"))
+
+
+def _oversampled(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, bool, dict[bool, int]]:
+    """Training rows with filled features, the synthetic rows that balance them, the minority's label and the rows of each."""
+    rows, _ = _prepared(spark, source_dir)
     space = FeatureSpace(rows.filter("train"), numeric=NUMERIC, categories={})
-    train = rows.filter("train").select(*KEY, "place", F.array(*[space.filled(c) for c in NUMERIC]).alias("features"),
-                                        F.array(*[space.scaled(c) for c in NUMERIC]).alias("_z"))
-    counts = {r["place"]: r["n"] for r in train.groupBy("place").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if len(counts) < 2:
-        raise ValueError("both place classes are needed in the training rows")
+    train = rows.filter("train").select(*KEY, "place", F.array(*[space.filled(c) for c in NUMERIC]).alias("features"))
+    counts = {True: 0, False: 0} | {r["place"]: r["n"] for r in train.groupBy("place").agg(F.count(F.lit(1)).alias("n")).collect()}
     minority = min(counts, key=lambda c: (counts[c], c))
-    need = counts[not minority] - counts[minority]
-    original = train.select(*KEY, F.lit(False).alias("synthetic"), "place", "features")
-    if need == 0:
-        return original
-    mino = train.filter(F.col("place") == minority).withColumn("_id", F.concat_ws("|", *KEY))
-    rng = random.Random(SEED)
-    dims = len(NUMERIC)
-    dirs = [[rng.gauss(0, 1) for _ in range(dims)] for _ in range(projections)]
-    proj = F.array(*[F.struct(F.lit(j).alias("j"), sum(F.col("_z")[i] * F.lit(d[i]) for i in range(dims)).alias("v"))
-                     for j, d in enumerate(dirs)])
-    long = mino.select("_id", "_z", F.explode(proj).alias("_p")).select("_id", "_z", "_p.j", "_p.v")
-    n_min = counts[minority]
-    buckets = max(1, n_min // 2000)
-    if buckets > 1:
-        # equal-width buckets over each projection's range (one row per projection)
-        rng_j = long.groupBy("j").agg(F.min("v").alias("_lo"), F.max("v").alias("_hi"))
-        long = long.join(F.broadcast(rng_j), "j").withColumn("_b", F.least(F.floor(
-            (F.col("v") - F.col("_lo")) / ((F.col("_hi") - F.col("_lo")) / buckets + F.lit(1e-12))), F.lit(buckets - 1)))
-    else:
-        long = long.withColumn("_b", F.lit(0))
-    w = Window.partitionBy("j", "_b").orderBy("v", "_id")
-    cand = long.select("_id", "_z", F.array_compact(F.array(
-        *[F.lag(F.struct("_id", "_z"), s).over(w) for s in range(1, reach + 1)],
-        *[F.lead(F.struct("_id", "_z"), s).over(w) for s in range(1, reach + 1)])).alias("_c"))
-    cand = cand.select("_id", "_z", F.explode("_c").alias("_n")).select(
-        "_id", F.col("_n._id").alias("_nid"),
-        F.aggregate(F.zip_with("_z", F.col("_n._z"), lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x).alias("_d"))
-    cand = cand.dropDuplicates(["_id", "_nid"])
-    nw = Window.partitionBy("_id").orderBy("_d", "_nid")
-    nbrs = cand.withColumn("_r", F.row_number().over(nw)).filter(F.col("_r") <= k)
-    # each minority row makes floor(need / n) synthetic rows, plus one for the first need % n rows by seeded hash
-    per, extra = divmod(need, n_min)
-    hashed = mino.select("_id", *KEY, "features", F.lit(0).alias("_all"), F.xxhash64(F.lit(SEED), "_id").alias("_h"))
-    hashed = hashed.withColumn("_hb", F.pmod("_h", F.lit(1024)))
-    ranked = history.sequence_numbers(hashed, "_all", "_hb", [F.col("_h"), F.col("_id")], "_seq")
-    ranked = ranked.withColumn("_rank", F.col("_seq") - 1)
-    ranked = ranked.withColumn("_m", F.lit(per) + F.when(F.col("_rank") < extra, 1).otherwise(0)).filter(F.col("_m") > 0)
-    made = ranked.select("*", F.explode(F.sequence(F.lit(1), F.col("_m"))).alias("_s"))
-    n_count = nbrs.groupBy("_id").agg(F.count(F.lit(1)).alias("_nn"))
-    made = made.join(n_count, "_id", "left")
-    pick = (F.pmod(F.xxhash64(F.lit(SEED), "_id", "_s"), F.coalesce(F.col("_nn"), F.lit(1))) + 1).cast("int")
-    made = made.withColumn("_r", pick).join(nbrs.select("_id", "_r", "_nid"), ["_id", "_r"], "left")
-    feats = mino.select(F.col("_id").alias("_nid"), F.col("features").alias("_nf"))
-    made = made.join(feats, "_nid", "left")
-    gap = (F.abs(F.xxhash64(F.lit(SEED + 1), "_id", "_s") % F.lit(1_000_003)) / F.lit(1_000_003.0)).cast("double")
-    synth = F.when(F.col("_nf").isNull(), F.col("features")).otherwise(
-        F.zip_with("features", "_nf", lambda a, b: a + (b - a) * gap))
-    synthetic = made.select(*KEY, F.lit(True).alias("synthetic"), F.lit(minority).alias("place"), synth.alias("features"))
-    return original.unionByName(synthetic)
+    made = synthetic_rows(train.filter(F.col("place") == minority).drop("place"), counts[not minority] - counts[minority])
+    return train, made, minority, counts
+
+
+def smote_oversample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The training rows with as many synthetic rows of the rarer place label as balance it.
+
+    A lone row of that label has no neighbour and is copied.
+    """
+    train, made, minority, counts = _oversampled(spark, source_dir)
+    if counts[minority] == 1:
+        made = train.filter(F.col("place") == minority).withColumn("copy", F.explode(F.sequence(F.lit(2), F.lit(counts[not minority]))))
+    synthetic = made.select(*KEY, F.lit(True).alias("synthetic"), F.lit(minority).alias("place"), "features")
+    return train.select(*KEY, F.lit(False).alias("synthetic"), "place", "features").unionByName(synthetic)
+
+
+def smote_oversample_exactness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The synthetic rows of the rarer place label, each with the two runners that it lies between."""
+    return _oversampled(spark, source_dir)[1]

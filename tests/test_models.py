@@ -2,8 +2,10 @@
 
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from formbook.operators import neighbours
 from formbook.plans import models
 
 
@@ -23,3 +25,35 @@ def test_smote_balances_classes(spark, data_dir):
     assert out.filter(F.exists("features", lambda x: x.isNull())).count() == 0
     original = out.filter(~F.col("synthetic")).count()
     assert original == models.class_weights(spark, d).count()
+
+
+def test_nearest_rows_equal_a_full_search(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL", 100)
+    monkeypatch.setattr(neighbours, "ASKED", 50)
+    rng = np.random.default_rng(3)
+    points = np.column_stack([rng.integers(10, 36, 1500) * 100, rng.normal(480, 25, 1500).round(), rng.integers(0, 9, (1500, 3))]).astype(float)
+    points[:200] = points[0]  # many copies of one row
+    ids = [f"r{k:04}" for k in range(len(points))]
+    found = neighbours.nearest_rows(spark.createDataFrame(list(zip(ids, points.tolist())), "id string, features array<double>"), 5).toPandas()
+    assert len(found) == 5 * len(points) and not found.duplicated(["id", "other"]).any() and (found["id"] != found["other"]).all()
+    at = {k: i for i, k in enumerate(ids)}
+    exact = np.sqrt(((points[:, None] - points[None]) ** 2).sum(axis=2))
+    np.fill_diagonal(exact, np.inf)
+    near = np.sort(exact, axis=1)
+    for row in found.itertuples():
+        assert abs(near[at[row.id], row.rank - 1] - row.distance) < 1e-9 and abs(exact[at[row.id], at[row.other]] - row.distance) < 1e-9
+
+
+def test_synthetic_rows_lie_between_near_neighbours(spark):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(60, 4)).tolist()
+    rows = spark.createDataFrame([(f"race{k // 5}", f"{k % 5}", x) for k, x in enumerate(points)], "race_key string, horse_no string, features array<double>")
+    for need in (0, 7, 60, 151):
+        made = models.synthetic_rows(rows, need).collect()
+        assert len(made) == need
+        for r in made:
+            a, b = (np.array(points[int(race[4:]) * 5 + int(no)]) for race, no in ((r.race_key, r.horse_no), (r.neighbour_race_key, r.neighbour_horse_no)))
+            gaps = np.sort(np.sqrt(((np.array(points) - a) ** 2).sum(axis=1)))
+            assert 0 < r.distance <= gaps[5] + 1e-9 and 0 <= r.weight <= 1 and abs(r.distance - np.linalg.norm(a - b)) < 1e-9
+            assert np.allclose(a + r.weight * (b - a), r.features)
+    assert models.synthetic_rows(rows.limit(1), 5).count() == 0

@@ -1,10 +1,16 @@
-"""Zip archive expansion and fixed-width parsing on archives the test builds."""
+"""Zipped feeds, fixed-width parsing, corner texts and CSV tables on files that the tests build."""
 
+import csv
+import datetime
+import io
 import os
 import tempfile
 import zipfile
 
+from formbook.plans import ingest
+from formbook.session import prepare
 from formbook.sources import feeds
+from formbook.sources.code_tables import read_csv_tables
 
 
 def test_zip_members_to_parsed_lines(spark):
@@ -21,3 +27,71 @@ def test_zip_members_to_parsed_lines(spark):
     assert [r.line_no for r in parsed] == [1, 3]
     assert parsed[0].race_key == "05201101" and parsed[0].horse_no == "03"
     assert parsed[0].notes == ["001"] * 6 and parsed[0].comment == "ゴール前失速"
+
+
+def zipped(members: dict[str, bytes]) -> bytes:
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for name, content in members.items():
+            z.writestr(name, content)
+    return out.getvalue()
+
+
+def test_workouts_come_from_the_kept_archives(spark):
+    prepare(spark)
+    # made-up workout lines: one full, one blank but for its key
+    full = b"0519110203" + b" 4" + b"20190602" + b"1" + b"01" + b"2" + b"03" + b"1" + b"4" + b"521380121" + b" 61 55 48" + b" 57" + b"1" + b"2" + b" 3" + b"A1"
+    blank = b"0519110204" + b" " * 45
+    assert (len(full), len(blank)) == (55, 55)
+    yearly = zipped({"CHA190601.txt": full + b"\r\n\r\n" + blank + b"\r\n" + full, "CHA190601_t.txt": b"junk\r\n", "x/CHA190601.txt": full, "CYB190601.txt": full})
+    rows = [(1, "CHA_2019.zip", yearly), (2, "CHA190601.zip", zipped({"CHA190601.txt": full})), (3, "CHA180601.zip", zipped({"CHA180601.txt": full})),
+            (4, "CHA_2019.zip", zipped({"CHA190608.txt": b"\n" + full + b"\n", "empty.txt": b""})), (5, "CHA_2019.zip", None)]
+    got = ingest.build_workouts(spark.createDataFrame(rows, "archive_id long, archive string, content binary")).collect()
+    assert sorted((r.archive_id, r.file_name, r.line_no, r.horse_no) for r in got) == [
+        (1, "CHA190601.txt", 1, "03"), (1, "CHA190601.txt", 3, "04"), (1, "CHA190601.txt", 4, "03"), (3, "CHA180601.txt", 1, "03"), (4, "CHA190608.txt", 2, "03")]
+    by_key = {(r.archive_id, r.line_no): r[3:] for r in got}
+    assert by_key[1, 1] == ("05191102", "03", "4", datetime.date(2019, 6, 2), "1", "01", "2", "03", "1", 4, 521, 380, 121, 61, 55, 48, 57, "1", "2", 3, "A1")
+    assert set(by_key[1, 3][2:]) == {None}
+
+
+def test_long_members_are_handed_on_in_parts(spark):
+    content = zipped({"CHA190601.txt": b"".join(b"%d\n" % k for k in range(20_000))})
+    lines = feeds.unzip_lines(spark.createDataFrame([(1, "a.zip", content)], "archive_id long, archive string, content binary"))
+    assert lines.filter("cast(cast(line AS string) AS long) + 1 = line_no").count() == 20_000
+
+
+def test_training_analysis_prefers_copies_with_last_week(spark):
+    prepare(spark)
+
+    def line(horse: bytes, index: bytes, last: bytes, course: bytes = b" 1 0   0 0 0 0") -> bytes:
+        return b"05191102" + horse + b"01" + b"1" + course + b"2" + b"3" + index + b" 61" + b"A" + b"1" + b"\x81\x40" * 20 + b"2019/6/1" + b"2" + last + b"01"
+
+    assert len(line(b"01", b" 50", b" 40")) == 91
+    first = zipped({"CYB190601.txt": line(b"01", b" 50", b" 40") + b"\r\n" + line(b"01", b" 90", b"   ") + b"\r\n" + line(b"  ", b" 1 ", b" 1 ") + b"\r\n"})
+    second = zipped({"CYB190608.txt": line(b"01", b"99 ", b"   ") + b"\r\n" + line(b"02", b"7  ", b"   ") + b"\r\n" + line(b"02", b"8  ", b"   ")})
+    rows = [(1, "CYB190601.zip", first), (2, "CYB190608.zip", second)]
+    got = {r.horse_no: r for r in ingest.build_training_analysis(spark.createDataFrame(rows, "archive_id long, archive string, content binary")).collect()}
+    assert sorted(got) == ["01", "02"]
+    one = got["01"]
+    assert (one.workout_index, one.last_week_index, got["02"].workout_index, one.comment, one.comment_date) == (50, 40, 8, None, "2019/6/1")
+    assert [one[c] for c in feeds.TRAINING_COURSES] == [True, False, None, False, False, False, False]
+
+
+def test_corner_texts_become_places(spark):
+    rows = [("a", "f", 1, "r", "(*2,10)4-3", None), ("a", "f", 2, "r", "7,(1,*12,3)=(5,6", "")]
+    found = ingest.build_corner_positions(spark.createDataFrame(rows, "archive string, file_name string, line_no long, race_key string, corner_1 string, corner_2 string"))
+    got = [tuple(r)[5:] for r in found.orderBy("line_no", "corner", "place").collect()]
+    assert got[:4] == [(1, "02", 1, 1, True, None), (2, "10", 1, 2, False, None), (3, "04", 2, 1, False, ""), (4, "03", 3, 1, False, "-")]
+    assert got[4:] == [(1, "07", 1, 1, False, None), (2, "01", 2, 1, False, ","), (3, "12", 2, 2, True, ","), (4, "03", 2, 3, False, ","), (5, "05", 3, 1, False, "="), (6, "06", 3, 2, False, "=")]
+
+
+def test_csv_tables_keep_every_character(spark):
+    folder = tempfile.mkdtemp(prefix="codes-")
+    values = ["01", " a ", "", 'say "x"', "a,b", "one\ntwo", "one\r\ntwo\r", "\\", '\\"', "コード", "code", "null", "#", "'"]
+    for kind in ("going", "sex"):
+        with open(os.path.join(folder, f"{kind}.csv"), "w", encoding="utf-8", newline="") as file:
+            out = csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_ALL if kind == "sex" else csv.QUOTE_MINIMAL)
+            out.writerows([("code_type", "code", "name"), *((kind, v, v) for v in values)])
+    got = read_csv_tables(spark, folder).collect()
+    assert sorted(tuple(r)[1:] for r in got) == sorted((kind, v, v) for kind in ("going", "sex") for v in values)
+    assert len({r.row_id for r in got}) == len(got)
