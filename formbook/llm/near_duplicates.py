@@ -20,6 +20,7 @@ TREES, DEPTH = 16, 8  #: sorted signature orders, and MinHash values in each
 LEAST_SHARED = 3  #: leading values two neighbours share at least
 MAP_BITS = 1 << 26  #: of the map that picks out texts to confirm
 REACH = 8  #: following rows of an order that a row is held against
+CLOSEST = 3  #: candidates that a set is held against first
 SALTED = 4096  #: rows with the same shingle that one task holds others against
 
 
@@ -72,48 +73,53 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         yield pa.record_batch([batch.column("doc_id"), *found], ["doc_id", "n_shingles", "set_id", "signature", "bits"])
 
 
-def _most_apart(percent: int) -> int:
-    """Bits in which two signatures may differ at a similarity of ``percent``, with six standard deviations to spare.
+def _most_apart(percent: int, deviations: int = 6) -> int:
+    """Bits in which two signatures may differ at a similarity of ``percent``, with so many standard deviations to spare.
 
     The last bits of two MinHash values agree if the values do, and else in half of all cases.
     """
     differ = (1 - percent / 100) / 2
     n = TREES * DEPTH
-    return int(n * differ + 6 * (n * differ * (1 - differ)) ** 0.5)
+    return int(n * differ + deviations * (n * differ * (1 - differ)) ** 0.5)
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], most: int, margins: bool) -> Iterator[pa.RecordBatch]:
     """Pairs among sorted rows of one partition, then with ``margins`` its first and last rows."""
-    names = ["a", "b", "apart", "tree", "key", "node", "bits"]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.binary()]
+    names = ["a", "b", "apart", "crowded", "tree", "key", "node", "bits"]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.int32(), pa.binary(), pa.int64(), pa.binary()]
     tail, head = None, None
     for batch in batches:
-        rows = pa.Table.from_batches([batch.select(names[3:])])
+        rows = pa.Table.from_batches([batch.select(names[4:])])
         head = rows.slice(0, REACH) if head is None else head if len(head) == REACH else pa.concat_tables([head, rows]).slice(0, REACH)
         old = len(tail) if tail is not None else 0
         rows = pa.concat_tables([tail, rows]).combine_chunks() if old else rows
         node, tree = rows["node"].to_numpy(), rows["tree"].to_numpy()
         values = np.frombuffer(b"".join(rows["key"].to_pylist()), np.uint16).reshape(-1, DEPTH)
         bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), U64).reshape(len(rows), -1)
-        for step in range(1, min(REACH, len(rows) - 1) + 1):
+        crowded = np.zeros(len(rows), bool)
+        for step in range(min(REACH, len(rows) - 1), 0, -1):
             shared = np.logical_and.accumulate(values[step:] == values[:-step], axis=1).sum(axis=1)
             close = np.flatnonzero((shared >= LEAST_SHARED) & (tree[step:] == tree[:-step]))
             close = close[close + step >= old]
-            apart = np.bitwise_count(bits[close] ^ bits[close + step]).sum(axis=1)
             # More rows than the reach may share as much, before as well as after: a row paired with itself says so.
-            crowded = np.union1d(node[close], node[close + step]) if step == REACH else node[:0]
+            if step == REACH:
+                crowded[close] = crowded[close + step] = True
+            own = node[crowded] if step == REACH else node[:0]
+            apart = np.bitwise_count(bits[close] ^ bits[close + step]).sum(axis=1)
             close, apart = close[apart <= most], apart[apart <= most]
-            a, b = np.append(node[close], crowded), np.append(node[close + step], crowded)
-            apart = np.append(apart, np.zeros(len(crowded), apart.dtype))
-            yield pa.record_batch([pa.array(x, k) for x, k in zip((np.minimum(a, b), np.maximum(a, b), apart), kinds, strict=False)] + [pa.nulls(len(a), k) for k in kinds[3:]], names)
+            a, b = np.append(node[close], own), np.append(node[close + step], own)
+            apart = np.append(apart, np.zeros(len(own), apart.dtype))
+            both = np.append(crowded[close] & crowded[close + step], np.ones(len(own), bool))
+            found = (np.minimum(a, b), np.maximum(a, b), apart, both)
+            yield pa.record_batch([pa.array(x, k) for x, k in zip(found, kinds, strict=False)] + [pa.nulls(len(a), k) for k in kinds[4:]], names)
         tail = rows.slice(max(0, len(rows) - REACH))
     if margins and head is not None:
         for rows in (head, tail):
             rows = rows.combine_chunks()
-            yield pa.record_batch([pa.nulls(len(rows), k) for k in kinds[:3]] + [rows[c].combine_chunks().cast(k) if rows[c].num_chunks else pa.nulls(0, k) for c, k in zip(names[3:], kinds[3:], strict=True)], names)
+            yield pa.record_batch([pa.nulls(len(rows), k) for k in kinds[:4]] + [rows[c].combine_chunks().cast(k) if rows[c].num_chunks else pa.nulls(0, k) for c, k in zip(names[4:], kinds[4:], strict=True)], names)
 
 
-_PAIRS = "a long, b long, apart int, tree int, key binary, node long, bits binary"
+_PAIRS = "a long, b long, apart int, crowded boolean, tree int, key binary, node long, bits binary"
 
 
 def _keys() -> Column:
@@ -123,7 +129,7 @@ def _keys() -> Column:
 
 
 def candidates(spark: SparkSession, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b, apart)`` of ``sets(node, signature, bits)`` that lie close in one of the sorted orders.
+    """Pairs ``(a, b, apart, crowded)`` of ``sets(node, signature, bits)`` that lie close in one of the sorted orders.
 
     Every order sorts the signatures by eight of their values over all partitions. A row is held
     against the next rows of the order and becomes a candidate with those that share the longest
@@ -139,7 +145,7 @@ def candidates(spark: SparkSession, sets: DataFrame, percent: int) -> DataFrame:
     found = stored(spark, rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(partial(near, margins=True), _PAIRS))
     margins = found.where("node IS NOT NULL").select(*order, "bits").distinct().coalesce(1).sortWithinPartitions(*order)
     pairs = found.where("node IS NULL").unionAll(margins.mapInArrow(partial(near, margins=False), _PAIRS))
-    return stored(spark, pairs.select("a", "b", "apart").distinct())
+    return stored(spark, pairs.groupBy("a", "b").agg(F.min("apart").alias("apart"), F.max("crowded").alias("crowded")))
 
 
 def _shingles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -237,17 +243,18 @@ def _components(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) ->
     """``node, root`` of all sets.
 
     Each set is first held against the most similar of its candidates before it; that joins nearly all
-    of a group with one comparison a set. All pairs that still lie in different components follow, so a
+    of a group with a few comparisons a set. Pairs that still lie in different components follow, so a
     pair goes unconfirmed only where its ends are joined already. Sets in crowded regions have
     neighbours beyond the reach of the sorted orders; an exact join finds every link among them that
-    still joins two components.
+    still joins two components. Pairs of such sets are left to it, but for those that are probably links.
     """
     spark = docs.sparkSession
     pairs = candidates(spark, sets, percent)
     roots = sets.select("node", F.col("node").alias("root"))
-    closest = pairs.where("a != b").groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a"))
+    nearest = F.slice(F.array_sort(F.collect_list(F.struct("apart", "a"))), 1, CLOSEST)
+    closest = pairs.where("a != b").groupBy("b").agg(F.explode(nearest).alias("x")).select("x.a", "b")
     roots = _confirmed(docs, sets, roots, closest, shingle, percent)
-    roots = _confirmed(docs, sets, roots, pairs.where("a != b"), shingle, percent)
+    roots = _confirmed(docs, sets, roots, pairs.where(~F.col("crowded") | (F.col("a") != F.col("b")) & (F.col("apart") <= _most_apart(percent, 0))), shingle, percent)
     crowded = stored(spark, sets.join(pairs.where("a = b").select(F.col("a").alias("node")).distinct(), "node").select("node", "doc_id", "set_id"))
     if crowded.isEmpty():
         return roots
