@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*+)>""", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'=/>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+_MAYBE_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is not markup, and never article text.
@@ -22,7 +23,7 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
 #: An open element on the left ends where one on the right starts, within the same list or table.
 ENDED_BY = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr tbody tfoot thead", "table"), "td": ("td th tr tbody tfoot", "table"), "th": ("td th tr tbody tfoot", "table"), "option": ("option", "select")}
 #: Elements, and names in class, id and role, that mark what surrounds an article.
-AROUND = frozenset("nav footer aside form button select menu dialog svg canvas object audio video".split())
+AROUND = frozenset("nav footer aside button select menu dialog svg canvas object audio video".split())
 AROUND_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsored sponsor promo promotion banner sidebar navigation nav navbar menu breadcrumb breadcrumbs pagination pager"
     " footer masthead contentinfo complementary cookie cookies consent gdpr notice notices alert popup modal overlay dialog comment comments disqus replies respond"
@@ -31,7 +32,7 @@ AROUND_NAMES = frozenset(
 #: Of these, what readers wrote; it may be longer than the article.
 REMARKS = frozenset("comment comments disqus replies respond".split())
 #: Words that only say where such a part stands or what it is made of: "left-sidebar", "comment-list".
-PLACING = frozenset("site page main global left right top bottom upper lower primary secondary inner outer wrapper wrap container area box section block bar list item items post posts article link links button buttons slot unit form header".split())
+PLACING = frozenset("site page main global left right top bottom upper lower primary secondary inner outer wrapper wrap container area box section block bar list item items post posts article link links button buttons slot unit form header user users reader readers visitor visitors guest guests thread threads".split())
 ARTICLE = frozenset(("article", "main"))
 
 
@@ -43,19 +44,28 @@ class Node:
         self.chars = self.tags = self.link_chars = self.link_tags = 0
 
 
+def _hidden(attributes: str) -> bool:
+    """Whether an attribute hides the element; what other attributes say does not count."""
+    if not _MAYBE_HIDDEN.search(attributes):
+        return False
+    found = {m[1].lower(): (m[2] or "").strip("\"'").lower() for m in _ATTRIBUTE.finditer(attributes)}
+    return "hidden" in found or found.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", found.get("style", "")) is not None
+
+
 def _surrounds(name: str, attributes: str, in_article: bool) -> bool:
     """Whether the element is never article text, whatever it holds."""
-    return name in AROUND or name == "header" and not in_article or bool(attributes and name not in ("html", "body") and name not in ARTICLE and _HIDDEN.search(attributes))
+    return name in AROUND or name == "header" and not in_article or bool(attributes and name not in ("html", "body") and name not in ARTICLE and _hidden(attributes))
 
 
 def _around(name: str, attributes: str, in_article: bool) -> frozenset[str]:
     """The words by which the element's names say that it surrounds an article.
 
     A name counts as a whole: "cookie-notice" and "left-sidebar" do, "has-sidebar" and "text-widget" do not.
+    A form is such an element itself, but some servers wrap whole pages in one.
     """
+    found: set[str] = {"form"} if name == "form" else set()
     if not attributes or name in ("html", "body") or name in ARTICLE:
-        return frozenset()
-    found: set[str] = set()
+        return frozenset(found)
     for m in _NAMED.finditer(attributes):
         for one in (m[1] or m[2] or m[3] or "").lower().split():
             words = set(re.findall("[a-z]+", one))

@@ -181,3 +181,13 @@ def test_empty_tables(spark):
     assert licenses.license_statements(none).count() == 0
     assert pieces.encode_pieces(none).count() == 0
     assert Counter(identify_languages(none, fit_languages(none)).columns)["lang_pred"] == 1
+
+
+def test_an_article_inside_a_form_and_words_that_only_look_like_marks():
+    body = "".join(f"<p>Paragraph {k} of the article, long enough to count as text.</p>" for k in range(6))
+    want = "\n".join(f"Paragraph {k} of the article, long enough to count as text." for k in range(6))
+    login = '<form action="/in"><label>Name</label><input name="n"> Sign in</form>'
+    for page in (f"<form id='aspnetForm' method=post><nav>Home</nav><div>{body}</div>{login}</form>", f"<div>{login}<article>{body}</article></div>", f'<div class="content hidden md:block">{body}</div>',
+                 f'<div>{body}</div><div class="user-comments"><p>{"So true, thank you. " * 5}</p></div>', f'<div>{body}<p hidden>no</p><p style="color:red; display: none">no</p></div>'):
+        assert articles.main_text(f"<html><body>{page}</body></html>") == want
+    assert articles.main_text(f'<div><p title="the hidden city">Shown all the same, as a long enough paragraph.</p>{body}</div>') == f"Shown all the same, as a long enough paragraph.\n{want}"
