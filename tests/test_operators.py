@@ -17,10 +17,12 @@ def test_stream_goes_on_after_a_half_written_version(spark):
     assert sorted(map(tuple, current(spark, f"{root}/out", schema).collect())) == [(1, "a"), (2, "b")]
 
 
-def test_a_long_chain_of_races_in_one_day_gets_a_wave_each(spark):
-    rows = [(f"r{k:02}", horse, "2020-01-01", k) for k in range(26) for horse in ("same", f"other{k}")]
-    waves = ratings.assign_waves(spark.createDataFrame(rows, "race string, horse string, day string, start int"), "race", "horse", ["day", "start"])
-    assert sorted(map(tuple, waves.collect())) == [(f"r{k:02}", k + 1) for k in range(26)]
+def test_a_long_chain_of_races_in_one_day_is_rated_in_order(spark):
+    rows = [(f"r{25 - k:02}", horse, 1 + (horse == "same"), "2020-01-01", f"{k:02}") for k in range(26) for horse in ("same", f"other{k}")]
+    entries = spark.createDataFrame(rows, "contest string, entity string, rank int, day string, at string")
+    found = {r.contest: r for r in ratings.rate_contests(entries, tempfile.mkdtemp(prefix="chain-"), contests=5).collect() if r.entity == "same"}
+    chain = [found[f"r{25 - k:02}"] for k in range(26)]
+    assert chain[0].mu_before == ratings.MU and all(a.mu_after == b.mu_before > b.mu_after for a, b in zip(chain, chain[1:]))
 
 
 def test_every_runner_takes_part_in_ranking_pairs(spark):

@@ -11,6 +11,7 @@ from formbook.plans import ingest
 from formbook.session import prepare
 from formbook.sources import feeds
 from formbook.sources.code_tables import read_csv_tables
+from formbook.sources.sinks import snapshot
 
 
 def test_zip_members_to_parsed_lines(spark):
@@ -95,3 +96,11 @@ def test_csv_tables_keep_every_character(spark):
     got = read_csv_tables(spark, folder).collect()
     assert sorted(tuple(r)[1:] for r in got) == sorted((kind, v, v) for kind in ("going", "sex") for v in values)
     assert len({r.row_id for r in got}) == len(got)
+
+
+def test_a_half_written_snapshot_does_not_count(spark):
+    folder = tempfile.mkdtemp(prefix="snapshot-")
+    spark.range(3).write.parquet(f"{folder}/0")
+    os.remove(f"{folder}/0/_SUCCESS")  # as a stopped write leaves it
+    assert snapshot(spark, folder, lambda: spark.range(10)).count() == 10
+    assert snapshot(spark, folder, lambda: spark.range(99)).count() == 10
