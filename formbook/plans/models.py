@@ -10,8 +10,10 @@ driver; rows are never collected.
 from __future__ import annotations
 
 import random
-import uuid
+from multiprocessing.pool import ThreadPool
+from statistics import fmean
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier,
@@ -335,22 +337,61 @@ def cluster_elbow(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "k int, inertia double, rows long")
 
 
+def _elimination(train: DataFrame, keep: int, held: DataFrame | None = None) -> tuple[list[str], dict[int, float]]:
+    """Numeric features in the order of their removal, then the ``keep`` left; and the share of ``held`` rows
+    that the model of each feature count gets right."""
+    space = FeatureSpace(train, numeric=NUMERIC, categories={})
+    live, removed, right = list(NUMERIC), [], {}
+    while len(live) > keep or (held is not None and len(live) == keep):
+        vector = array_to_vector(F.array(*[space.filled(c) for c in live]))
+        model = _gbt(iters=20).fit(train.withColumn("features", vector).withColumn("label", F.col("place").cast("double")))
+        if held is not None:
+            hit = (_p1() >= 0.5) == F.col("place")
+            right[len(live)] = model.transform(held.withColumn("features", vector)).agg(F.avg(hit.cast("double"))).first()[0]
+        if len(live) == keep:
+            break
+        gain = model.featureImportances.toArray()
+        removed.append(live.pop(min(range(len(live)), key=lambda i: (gain[i], live[i]))))
+    return removed + live, right
+
+
 def eliminate_features(spark: SparkSession, source_dir: str, keep: int = 10) -> DataFrame:
     """Recursive elimination of numeric place-model features by importance down to ``keep``."""
-    rows, _ = _prepared(spark, source_dir)
-    train = rows.filter("train").cache()
-    live = list(NUMERIC)
-    removed: list[str] = []
-    space = FeatureSpace(train, numeric=NUMERIC, categories={})
-    while len(live) > keep:
-        vec = array_to_vector(F.array(*[space.filled(c) for c in live]))
-        model = _gbt(iters=20).fit(train.withColumn("features", vec).withColumn("label", F.col("place").cast("double")))
-        imp = model.featureImportances.toArray()
-        worst = min(range(len(live)), key=lambda i: (imp[i], live[i]))
-        removed.append(live.pop(worst))
-    train.unpersist()
-    ranks = [(f, 1, True) for f in live] + [(f, len(removed) - i + 1, False) for i, f in enumerate(removed)]
-    return spark.createDataFrame(ranks, "feature string, rank int, support boolean")
+    def ranked() -> DataFrame:
+        order, _ = _elimination(model_rows(spine(spark, source_dir)).filter("train"), keep)
+        gone = len(order) - keep
+        return spark.createDataFrame([(f, max(gone - i + 1, 1), i >= gone) for i, f in enumerate(order)], "feature string, rank int, support boolean")
+
+    return RaceData.of(spark, source_dir).table(f"eliminated_features_{keep}", ranked)
+
+
+def race_folds(rows: DataFrame, folds: int) -> DataFrame:
+    """``rows`` with ``fold`` 0, 1, ...: every race whole in one fold, and as many races in each."""
+    races = rows.select(RACE, F.lit(0).alias("all"), F.xxhash64(F.lit(SEED), RACE).alias("h")).distinct().withColumn("part", F.pmod("h", F.lit(1024)))
+    places = history.sequence_numbers(races, "all", "part", [F.col("h"), F.col(RACE)], "place")
+    return rows.join(places.select(RACE, F.pmod("place", F.lit(folds)).cast("int").alias("fold")), RACE)
+
+
+def cross_validated_features(spark: SparkSession, source_dir: str, keep: int = 10, folds: int = 5) -> DataFrame:
+    """How many features the place model needs: accuracy on held-out races at each feature count.
+
+    Each fold eliminates features on the other folds only. The names come from all training rows; the
+    folds decide the number. Folds are fitted side by side.
+    """
+    rows = stored_folds(spark, source_dir, folds)
+    with ThreadPool(folds) as pool:
+        scores = pool.map(inheritable_thread_target(spark)(lambda k: _elimination(rows.filter(F.col("fold") != k), keep, rows.filter(F.col("fold") == k))[1]), range(folds))
+    ranks = {r["feature"]: r["rank"] for r in eliminate_features(spark, source_dir, keep).collect()}  # a row per feature
+    counts = range(keep, len(NUMERIC) + 1)
+    mean = {n: fmean(held) if (held := [s[n] for s in scores if s[n] is not None]) else None for n in counts}
+    best = max(counts, key=lambda n: (mean[n] or 0.0, -n))
+    table = [(n, mean[n], n == best, sorted(f for f, rank in ranks.items() if rank <= n - keep + 1)) for n in counts]
+    return spark.createDataFrame(table, "n_features int, mean_accuracy double, chosen boolean, features array<string>")
+
+
+def stored_folds(spark: SparkSession, source_dir: str, folds: int) -> DataFrame:
+    """The training rows in folds of whole races, written once per run."""
+    return RaceData.of(spark, source_dir).table(f"training_folds_{folds}", lambda: race_folds(model_rows(spine(spark, source_dir)).filter("train"), folds))
 
 
 def tune_models(spark: SparkSession, source_dir: str, trials: int = 12) -> DataFrame:

@@ -85,6 +85,29 @@ def threshold_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     return betting.threshold_sweep(scored_runners(spark, source_dir), "p", "actual", "payout", SWEEP)
 
 
+def value_bets_of(scored: DataFrame, sp: DataFrame) -> DataFrame:
+    """What 100 on every runner to win returns, by how far ``p`` lies above the market's probability.
+
+    The market's probability is the runner's share of ``1 / odds`` over all runners of the race with
+    positive odds, so the bookmaker's margin falls out. ``band`` 20 holds gaps from 20 % to under 30 %.
+    """
+    inverse = F.when(F.col("late_win_odds") > 0, 1 / F.col("late_win_odds"))
+    market = sp.select(*KEY, (inverse / F.sum(inverse).over(Window.partitionBy(RACE))).alias("market")).dropna(subset=["market"])
+    edge = F.round(F.col("p") - F.col("market"), 6).cast("decimal(9,6)")  # exact at the edges of the bands
+    df = scored.join(market, KEY).withColumn("band", (F.floor(edge * 10) * 10).cast("int"))
+    runners = F.count(F.lit(1))
+    return df.groupBy("band").agg(
+        runners.alias("runners"), F.count_if(F.col("position") == 1).alias("wins"), F.avg("p").alias("mean_p"),
+        F.avg("market").alias("mean_market"), (F.count_if(F.col("position") == 1) / runners).alias("win_share"),
+        (runners * betting.STAKE).alias("stake"), F.sum("win_payout").cast("long").alias("payout"),
+        (100.0 * F.sum("win_payout") / (runners * betting.STAKE)).alias("payout_rate"))
+
+
+def value_bets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the stand-in probability disagrees with the betting market, and what win bets return there."""
+    return value_bets_of(scored_runners(spark, source_dir), spine(spark, source_dir))
+
+
 def naive_baseline(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
     """Uninformed predictors: bet on every runner, and a seeded coin flip per runner."""
     df = scored_runners(spark, source_dir)
