@@ -379,9 +379,14 @@ def cross_validated_features(spark: SparkSession, source_dir: str, keep: int = 1
     folds decide the number. Folds are fitted side by side.
     """
     rows = stored_folds(spark, source_dir, folds)
-    with ThreadPool(folds) as pool:
-        scores = pool.map(inheritable_thread_target(spark)(lambda k: _elimination(rows.filter(F.col("fold") != k), keep, rows.filter(F.col("fold") == k))[1]), range(folds))
-    ranks = {r["feature"]: r["rank"] for r in eliminate_features(spark, source_dir, keep).collect()}  # a row per feature
+
+    def held_out(k: int) -> dict[int, float]:
+        return _elimination(rows.filter(F.col("fold") != k), keep, rows.filter(F.col("fold") == k))[1]
+
+    with ThreadPool(folds + 1) as pool:
+        order = pool.apply_async(inheritable_thread_target(spark)(eliminate_features), (spark, source_dir, keep))
+        scores = pool.map(inheritable_thread_target(spark)(held_out), range(folds))
+        ranks = {r["feature"]: r["rank"] for r in order.get().collect()}  # a row per feature
     counts = range(keep, len(NUMERIC) + 1)
     mean = {n: fmean(held) if (held := [s[n] for s in scores if s[n] is not None]) else None for n in counts}
     best = max(counts, key=lambda n: (mean[n] or 0.0, -n))
