@@ -7,36 +7,51 @@ without it, whatever separates the words there, is never searched.
 
 #: SPDX-style label | keyword | how the licence is named.
 NAMES = """
-mit | mit | (mit|expat)( x11)? licen[sc]e
+mit | mit | (mit|expat)( x11)? licen[sc]ed?
 mit-0 | no attribution | mit no attribution( licen[sc]e)?
 apache-1.0 | apache | apache( software)? licen[sc]e( version| v)? 1 0
 apache-1.1 | apache | apache( software)? licen[sc]e( version| v)? 1 1
 apache-2 | apache | apache( software)? licen[sc]e( version| v)? ?2( 0)?
-apache-2 | apache | apache 2( 0)? licen[sc]e
+apache-2 | apache | apache ?2( 0)? licen[sc]ed?
+apache-2 | apache | apache( version| v)? ?2 0
+apache-2 | asl | asl( version| v)? ?2( 0)?
 agpl-3 | affero | (gnu )?affero general public licen[sc]e( version| v)? ?3( 0)?
-agpl-3 | agpl | (gnu )?agpl( version| v)? ?3( 0)?
+agpl-3 | agpl | (gnu )?agpl ?(version|v)? ?3( 0)?
 gpl-1 | general public | (gnu )?general public licen[sc]e( version| v)? ?1( 0)?
 gpl-2 | general public | (gnu )?general public licen[sc]e( version| v)? ?2( 0)?
-gpl-2 | gpl | (gnu )?gpl( version| v)? ?2( 0)?
+gpl-2 | gpl | (gnu )?gpl ?(version|v)? ?2( 0)?
 gpl-3 | general public | (gnu )?general public licen[sc]e( version| v)? ?3( 0)?
-gpl-3 | gpl | (gnu )?gpl( version| v)? ?3( 0)?
+gpl-3 | gpl | (gnu )?gpl ?(version|v)? ?3( 0)?
 lgpl-2 | library general public | (gnu )?library general public licen[sc]e( version| v)? ?2( 0)?
 lgpl-2.1 | lesser general public | (gnu )?lesser general public licen[sc]e( version| v)? ?2 1
-lgpl-2.1 | lgpl | (gnu )?lgpl( version| v)? ?2 1
+lgpl-2.1 | lgpl | (gnu )?lgpl ?(version|v)? ?2 1
 lgpl-3 | lesser general public | (gnu )?lesser general public licen[sc]e( version| v)? ?3( 0)?
-lgpl-3 | lgpl | (gnu )?lgpl( version| v)? ?3( 0)?
+lgpl-3 | lgpl | (gnu )?lgpl ?(version|v)? ?3( 0)?
+lgpl-2 | lgpl | (gnu )?lgpl ?(version|v)? ?2( 0)?
+gpl-1 | gpl | (gnu )?gpl ?(version|v)? ?1( 0)?
+agpl | affero | (gnu )?affero general public licen[sc]e
+agpl | agpl | (gnu )?agpl( licen[sc]ed?)?
+lgpl | lesser general public | (gnu )?lesser general public licen[sc]e
+lgpl | library general public | (gnu )?library general public licen[sc]e
+lgpl | lgpl | (gnu )?lgpl( licen[sc]ed?)?
+gpl | general public | (gnu )?general public licen[sc]e
+gpl | gpl | (gnu )?gpl( licen[sc]ed?)?
+gfdl | gfdl | (gnu )?gfdl
 gfdl | free documentation | (gnu )?free documentation licen[sc]e
 bsd-0 | bsd | (zero clause|0 clause) bsd( licen[sc]e)?
 bsd-2 | bsd | (simplified|freebsd|2 clause|two clause) bsd( licen[sc]e)?
 bsd-2 | bsd | bsd (2|two) clause( licen[sc]e)?
 bsd-3 | bsd | (new|revised|modified|3 clause|three clause) bsd( licen[sc]e)?
 bsd-3 | bsd | bsd (3|three) clause( licen[sc]e)?
+bsd-2 | bsd | bsd 2
+bsd-3 | bsd | bsd 3
+bsd | bsd | bsd( style| type)? licen[sc]ed?
 bsd-4 | bsd | (original|4 clause|four clause) bsd( licen[sc]e)?
 isc | isc | isc licen[sc]e
 zlib | zlib | zlib( libpng)? licen[sc]e
 mpl-1.1 | mozilla | mozilla public licen[sc]e( version| v)? ?1 1
 mpl-2 | mozilla | mozilla public licen[sc]e( version| v)? ?2( 0)?
-mpl-2 | mpl | mpl( version| v)? ?2( 0)?
+mpl-2 | mpl | mpl ?(version|v)? ?2( 0)?
 epl-1 | eclipse | eclipse public licen[sc]e( version| v)? ?1( 0)?
 epl-2 | eclipse | eclipse public licen[sc]e( version| v)? ?2( 0)?
 edl-1 | eclipse | eclipse distribution licen[sc]e
@@ -54,6 +69,25 @@ bsl-1 | boost | boost software licen[sc]e
 busl-1.1 | business source | business source licen[sc]e
 sspl-1 | server side public | server side public licen[sc]e
 elastic-2 | elastic | elastic licen[sc]e( version| v)? ?2( 0)?
+mpl | mozilla | mozilla public licen[sc]e
+epl | eclipse | eclipse public licen[sc]e
+epl-1 | epl | epl ?(version|v)? ?1( 0)?
+epl-2 | epl | epl ?(version|v)? ?2( 0)?
+eupl-1.2 | eupl | eupl ?(version|v)? ?1 2
+cddl-1 | cddl | cddl( licen[sc]e)?( version| v)?( 1 0| 1 1)?
+artistic | artistic | artistic licen[sc]e
+apache | apache | apache( software)? licen[sc]ed?
+x11 | x11 | x11 licen[sc]e
+bsl-1 | bsl | bsl 1 0
+busl-1.1 | busl | busl 1 1
+sspl-1 | sspl | sspl( licen[sc]e)?( version| v)?( ?1( 0)?)?
+ofl-1.1 | ofl | (sil )?ofl ?(version|v)? ?1 1
+odbl-1 | odbl | odbl( licen[sc]e)?( version| v)?( 1 0)?
+pddl-1 | pddl | pddl( licen[sc]e)?( version| v)?( 1 0)?
+cpal-1 | common public attribution | common public attribution licen[sc]e
+qpl-1 | q public | q public licen[sc]e
+sleepycat | sleepycat | sleepycat licen[sc]e
+w3c | w3c | w3c software( notice and)? licen[sc]e
 commons-clause | commons clause | commons clause( licen[sc]e)?( condition)?
 polyform-nc | polyform | polyform noncommercial licen[sc]e
 polyform-sb | polyform | polyform small business licen[sc]e

@@ -67,6 +67,16 @@ def test_every_licence_rule_is_tried_however_its_words_are_separated(spark):
     assert [[m.label for m in r.matches] for r in licenses.license_statements(docs(spark, wrapped)).orderBy("doc_id").collect()] == [["gpl-3"], ["cc-by"], ["openrail"]]
 
 
+def test_short_names_of_licences(spark):
+    names = {"GPLv2": "gpl-2", "GPLv3+": "gpl-3", "LGPLv2.1+": "lgpl-2.1", "AGPLv3": "agpl-3", "Apache-2.0": "apache-2", "Licensed under Apache 2.0": "apache-2",
+             "Licensed under the GPL": "gpl", "BSD license": "bsd", "GNU LGPL": "lgpl", "MIT licensed": "mit", "GPL-2.0-only": "gpl-2",
+             "SPDX-License-Identifier: LGPL-3.0-or-later": "lgpl-3", "the GNU General Public License, version 3": "gpl-3", "3-clause BSD license": "bsd-3",
+             "an apache helicopter of model 2": "", "gplates v2": "", "BSDs": ""}
+    docs = spark.createDataFrame(list(enumerate(names)), "doc_id long, text string")
+    found = {r.doc_id: ",".join(m.label for m in r.matches) for r in licenses.license_statements(docs).collect()}
+    assert [found[k] for k in range(len(names))] == list(names.values())
+
+
 def test_pieces_decode_to_the_text(spark):
     encoded = pieces.encode_pieces(docs(spark, [*ODD, "▁ a ▁▁b", "日本語 \U0001f600", "a￿b"]))
     texts = {r.doc_id: r.text for r in pieces.decode_pieces(encoded).collect()}
