@@ -77,8 +77,10 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None) ->
     Rows without a source are a source of their own. Repeated rows are placed separately. Existing
     columns of the added names are replaced; all others are kept.
     """
-    rows = docs.drop(*ADDED).withColumn("source_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
-    rows = rows.withColumn("mix_hash", F.xxhash64("doc_id")).withColumn("mix_bucket", F.pmod("mix_hash", F.lit(BUCKETS)))
+    # The row itself travels in one column, so that no name in it can clash with those used here.
+    row = F.struct(*(c for c in docs.columns if c not in ADDED)).alias("row")
+    rows = docs.select(row, "source", "doc_id", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"), F.xxhash64("doc_id").alias("mix_hash"))
+    rows = rows.withColumn("mix_bucket", F.pmod("mix_hash", F.lit(BUCKETS)))
     parts = rows.groupBy("source_key", "source", "mix_bucket").agg(F.count("*").alias("n"))
     table = schedule(_quotas(parts.groupBy("source_key", "source").agg(F.sum("n").alias("n")), weights))
     before = F.sum("n").over(Window.partitionBy("source_key").orderBy("mix_bucket")) - F.col("n")
@@ -91,7 +93,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None) ->
     # A row per source and an entry per slot: a thousand, or four times the number of sources.
     rows = rows.join(F.broadcast(quotas), "source_key")
     slot = F.floor(block / F.col("mix_quota")) * F.col("mix_slots") + F.col("mix_turns")[(block % F.col("mix_quota")).cast("int")]
-    return rows.select(*(c for c in docs.columns if c not in ADDED), slot.alias("mix_slot"), (F.col("mix_number") % BLOCK).alias("mix_place"), (F.col("mix_quota") / F.col("mix_slots")).alias("mix_share"))
+    return rows.select("row.*", slot.alias("mix_slot"), (F.col("mix_number") % BLOCK).alias("mix_place"), (F.col("mix_quota") / F.col("mix_slots")).alias("mix_share"))
 
 
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

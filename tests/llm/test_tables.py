@@ -57,6 +57,10 @@ def test_mix_stays_within_a_block_of_each_share(spark):
     given = pd.get_dummies(blocks.source)[: int(whole)].cumsum().to_numpy()
     assert np.abs(given - np.arange(1, len(given) + 1)[:, None] * share.to_numpy()).max() < 1
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+    names = ["source_key", "mix_before", "mix_bucket", "row", "n"]
+    kept = mixing.mix_sources(docs.select("doc_id", "source", *(docs.doc_id.alias(c) for c in names)))
+    assert kept.columns == ["doc_id", "source", *names, *mixing.ADDED]
+    assert kept.where(" AND ".join(f"{c} = doc_id" for c in names)).count() == 8000
 
 
 def test_conversations_come_back_from_the_packed_tree(spark):
