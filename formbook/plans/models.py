@@ -10,6 +10,7 @@ driver; rows are never collected.
 from __future__ import annotations
 
 import random
+from collections.abc import Sequence
 from multiprocessing.pool import ThreadPool
 from statistics import fmean
 
@@ -112,18 +113,22 @@ def _p1(c: str = "probability") -> Column:
 
 # --------------------------------------------------------------------------- preparation
 
+def filled_by_group(df: DataFrame, names: Sequence[str], by: Sequence[str] = ("surface", "sex")) -> DataFrame:
+    """``df`` with nulls in ``names`` filled by the median of rows alike in ``by``, else by the overall one, as doubles."""
+    cols = {c: F.col(c) for c in names}
+    grouped = profile.describe_by(df.dropna(subset=list(by)), list(by), cols)
+    medians = grouped.groupBy(*by).pivot("column", list(cols)).agg(F.first("median"))
+    medians = medians.select(*by, *[F.col(c).alias(f"_g_{c}") for c in cols])  # a row per pair of codes
+    overall = {r["column"]: r["median"] for r in profile.describe_by(df, [], cols).select("column", "median").collect()}
+    filled = {c: F.coalesce(F.col(c).cast("double"), F.col(f"_g_{c}"), F.lit(overall.get(c)).cast("double")) for c in cols}
+    return df.join(F.broadcast(medians), list(by), "left").select(*[filled.get(c, F.col(c)).alias(c) for c in df.columns])
+
+
 def impute_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing body weight, carried weight and idm filled by the median within surface and sex, else overall."""
-    sp = spine(spark, source_dir).select(*KEY, "surface", "sex", "body_weight", "carried_weight",
-                                         F.col("entry_idm").alias("idm"))
-    cols = {c: F.col(c) for c in ("body_weight", "carried_weight", "idm")}
-    grouped = profile.describe_by(sp.filter(F.col("surface").isNotNull() & F.col("sex").isNotNull()), ["surface", "sex"], cols)
-    by_group = grouped.groupBy("surface", "sex").pivot("column", list(cols)).agg(F.first("median"))
-    overall = {r["column"]: r["median"] for r in profile.describe_by(sp, [], cols).select("column", "median").collect()}
-    medians = by_group.select("surface", "sex", *[F.col(c).alias(f"_g_{c}") for c in cols])  # a row per pair of codes
-    df = sp.join(F.broadcast(medians), ["surface", "sex"], "left")
-    return df.select(*KEY, *[F.coalesce(F.col(c).cast("double"), F.col(f"_g_{c}"), F.lit(overall.get(c)).cast("double")).alias(c)
-                             for c in cols])
+    names = ["body_weight", "carried_weight", "idm"]
+    sp = spine(spark, source_dir).withColumn("idm", F.col("entry_idm")).select(*KEY, "surface", "sex", *names)
+    return filled_by_group(sp, names).select(*KEY, *names)
 
 
 def standardize_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -260,7 +265,8 @@ def fit_position_classes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fit_alternative_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Random forest, logistic regression and a one-hidden-layer network for place, compared on test races."""
-    rows, space = _prepared(spark, source_dir)
+    rows = filled_by_group(model_rows(spine(spark, source_dir)), NUMERIC)
+    space = FeatureSpace(rows.filter("train"))
     df = _with_vector(rows, space, standardise=True)
     train, test = df.filter("train"), df.filter(~F.col("train"))
     width = len(space.names())

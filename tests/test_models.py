@@ -57,3 +57,10 @@ def test_synthetic_rows_lie_between_near_neighbours(spark):
             assert 0 < r.distance <= gaps[5] + 1e-9 and 0 <= r.weight <= 1 and abs(r.distance - np.linalg.norm(a - b)) < 1e-9
             assert np.allclose(a + r.weight * (b - a), r.features)
     assert models.synthetic_rows(rows.limit(1), 5).count() == 0
+
+
+def test_nulls_take_the_median_of_their_group(spark):
+    rows = [("turf", "colt", 1), ("turf", "colt", 4), ("turf", "colt", None), ("dirt", "colt", None), (None, "colt", None), ("turf", None, 9)]
+    found = models.filled_by_group(spark.createDataFrame(rows, "surface string, sex string, idm int"), ["idm"]).collect()
+    assert sorted(((r.surface or "", r.sex or ""), r.idm) for r in found) == [
+        (("", "colt"), 4.0), (("dirt", "colt"), 4.0), (("turf", ""), 9.0), (("turf", "colt"), 1.0), (("turf", "colt"), 2.5), (("turf", "colt"), 4.0)]
