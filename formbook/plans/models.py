@@ -273,7 +273,7 @@ def fit_alternative_models(spark: SparkSession, source_dir: str) -> DataFrame:
     models = {
         "random_forest": RandomForestClassifier(numTrees=60, maxDepth=6, seed=SEED),
         "logistic_regression": LogisticRegression(maxIter=100, regParam=0.001),
-        "neural_network": MultilayerPerceptronClassifier(layers=[width, 8, 2], maxIter=200, seed=SEED),
+        "neural_network": MultilayerPerceptronClassifier(layers=[width, 8, 2], maxIter=50, seed=SEED),
     }
     out = []
     for name, est in models.items():
