@@ -40,7 +40,8 @@ def test_correlations_of_all_pairs_match_pandas(spark):
     rows = [(str(i), *(None if pd.isna(v) else v for v in row)) for i, row in enumerate(values.itertuples(index=False))]
     df = spark.createDataFrame(rows, "k string, a double, b double, c double, d double")
     cols = {c: F.col(c) for c in "abcd"}
-    for got, of in ((profile.spearman_matrix(df, cols, ["k"]), pd.DataFrame.rank),):
+    pearson = profile.pearson_matrix(df, cols)
+    for got, of in ((pearson, lambda x: x), (profile.spearman_matrix(df, cols, ["k"]), pd.DataFrame.rank)):
         found = {(a, b): (n, r) for a, b, n, r in got.collect()}
         assert sorted(found) == [("a", "b"), ("a", "c"), ("a", "d"), ("b", "c"), ("b", "d"), ("c", "d")]
         for (a, b), (n, r) in found.items():
@@ -51,7 +52,7 @@ def test_correlations_of_all_pairs_match_pandas(spark):
 def test_correlations_share_one_small_aggregate(spark):
     df = spark.range(9).select(*[(F.col("id") * k % 7).cast("double").alias(f"x{k}") for k in range(1, 7)], F.col("id").cast("string").alias("k"))
     cols = {f"x{k}": F.col(f"x{k}") for k in range(1, 7)}
-    for matrix in (profile.spearman_matrix(df, cols, ["k"]),):
+    for matrix in (profile.pearson_matrix(df, cols), profile.spearman_matrix(df, cols, ["k"])):
         plan = matrix._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("covar_pop(") == 1
         # A row is spread over its columns for ranking, never over both sides of every pair.
