@@ -4,7 +4,7 @@ Each contest is a ranking of single-entrant teams without draws, updated by the
 passing of the paper.
 
 Ratings are sequential: a contest needs its entrants' ratings after their previous contests. The
-calendar is cut into periods of a few hundred contests. Inside a period, contests that share
+calendar is cut into periods of a few hundred contests, or more where that would make too many. Inside a period, contests that share
 entrants, directly or over others, form a group; each group is rated in order by one task, and groups
 side by side. A period starts from the ratings that earlier ones have written to the shared work
 folder, so no lineage grows and a lost executor costs at most one period's work.
@@ -168,15 +168,17 @@ def with_groups(entries: DataFrame) -> DataFrame:
             return entries.join(labels, ["period", "entity"])
 
 
-def rate_contests(entries: DataFrame, workdir: str, contests: int = 400, compact_every: int = 16) -> DataFrame:
+def rate_contests(entries: DataFrame, workdir: str, contests: int = 400, compact_every: int = 16, most_periods: int = 100) -> DataFrame:
     """``contest, entity`` with mu and sigma before and after, for ``entries(contest, entity, rank, day, at)``.
 
     Contests are rated in the order of ``at`` (then contest), which must not run against ``day``. Each
-    period of about ``contests`` contests is one job. It reads the ratings of the periods since the last
-    summary, which holds the latest one of every entity.
+    period of about ``contests`` contests is one job. Longer tables get longer periods, about ``most_periods``
+    of them, as every job takes its time to start, however many cores there are. A job reads the ratings of
+    the periods since the last summary, which holds the latest one of every entity.
     """
     spark = entries.sparkSession
     entries = entries.select("contest", "entity", "rank", "day", "at")
+    contests = max(contests, math.ceil(entries.agg(F.count_distinct("contest")).first()[0] / most_periods))
     base = with_groups(with_periods(entries, "day", "contest", contests).checkpoint())
     base.write.mode("errorifexists").partitionBy("period").parquet(f"{workdir}/entries")
     base = spark.read.schema(base.schema).parquet(f"{workdir}/entries")

@@ -44,3 +44,14 @@ def test_quality_of_even_and_lone_fields(spark):
     assert got["one"] == (1, 1.0) and got["two"][0] == 2 and abs(got["two"][1] - 0.4472) < 1e-4
     many = np.array([r[1:] for r in rows if r[0] == "many"])
     assert abs(got["many"][1] / ratings.match_quality(many[:, 0], many[:, 1]) - 1) < 1e-9
+
+
+def test_long_tables_get_longer_periods(spark):
+    # made up for the test: 40 days with a race of the same two entrants each
+    races = spark.range(80).selectExpr("concat('r', id div 2) AS contest", "concat('h', id % 2) AS entity", "cast(id % 2 + 1 AS int) AS rank",
+                                       "date_add(date'2020-01-01', cast(id div 2 AS int)) AS day", "lpad(id div 2, 3, '0') AS at")
+    whole, parts = (tempfile.mkdtemp(prefix="ratings-") for _ in range(2))
+    want = ratings.rate_contests(races, whole, contests=40)
+    got = ratings.rate_contests(races, parts, contests=1, most_periods=5)
+    assert len([d for d in os.listdir(f"{parts}/rated") if d.startswith("period=")]) == 5
+    assert sorted(got.collect()) == sorted(want.collect())
