@@ -27,6 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MU, SIGMA = 25.0, 25.0 / 3.0
 BETA, TAU = 25.0 / 6.0, 25.0 / 300.0
 MIN_DELTA = 1e-4
+SHARES = 256  #: parts that the linked groups of a period are dealt into
 
 _SQRT2 = math.sqrt(2.0)
 
@@ -130,7 +131,7 @@ RATED_SCHEMA = ("contest string, entity string, mu_before double, sigma_before d
 
 
 def _rate_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Rate the contests of a group in order; ``latest`` marks each entity's last one."""
+    """Rate the contests of whole groups in order; ``latest`` marks each entity's last one."""
     pdf = pdf.sort_values(["at", "contest", "rank", "entity"])
     entities = pdf["entity"].to_numpy()
     state = dict(zip(entities, zip(pdf["mu"].fillna(MU), pdf["sigma"].fillna(SIGMA))))
@@ -202,5 +203,7 @@ def rate_contests(entries: DataFrame, workdir: str, contests: int = 400, compact
         else:
             part = part.withColumns({c: F.lit(None).cast("double") for c in ("mu", "sigma")})
         recent.append(f"{workdir}/rated/period={period}")
-        part.groupBy("group").applyInPandas(_rate_group, RATED_SCHEMA).write.mode("errorifexists").parquet(recent[-1])
+        # A task call rates many small groups together, as each call costs more than rating a contest.
+        part = part.withColumn("share", F.pmod(F.xxhash64("group"), F.lit(SHARES)))
+        part.groupBy("share").applyInPandas(_rate_group, RATED_SCHEMA).write.mode("errorifexists").parquet(recent[-1])
     return spark.read.schema(rated).parquet(f"{workdir}/rated").drop("latest", "period")
