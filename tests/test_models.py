@@ -64,3 +64,9 @@ def test_nulls_take_the_median_of_their_group(spark):
     found = models.filled_by_group(spark.createDataFrame(rows, "surface string, sex string, idm int"), ["idm"]).collect()
     assert sorted(((r.surface or "", r.sex or ""), r.idm) for r in found) == [
         (("", "colt"), 4.0), (("dirt", "colt"), 4.0), (("turf", ""), 9.0), (("turf", "colt"), 1.0), (("turf", "colt"), 2.5), (("turf", "colt"), 4.0)]
+
+
+def test_cells_stay_small_where_many_rows_share_a_value():
+    rng = np.random.default_rng(7)
+    points = np.column_stack([rng.choice([1000.0, 2000.0], 4000, p=[0.7, 0.3]), rng.normal(size=4000)])
+    assert np.bincount(neighbours._cells(points, neighbours._cuts(points, 4))).max() < 500
