@@ -8,6 +8,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from formbook.llm import articles, kneser_ney, language, licenses, near_duplicates, pieces, quality
 from formbook.llm.language import fit_languages, identify_languages
 from formbook.llm.license_rules import CLAUSES, NAMES
@@ -125,6 +127,14 @@ def test_quality_tells_junk_from_text_like_the_trusted(spark):
     assert [r.accepted for r in untaught.collect()] == [True, False]
 
 
+def test_every_trusted_document_counts(spark, monkeypatch):
+    many = spark.range(210_000).select(F.col("id").alias("doc_id"), F.lit("as it was").alias("text"), F.lit("en").alias("lang"))
+    taught, perplexities = [], quality.perplexities
+    monkeypatch.setattr(quality, "perplexities", lambda docs, trusted: taught.append(trusted.count()) or perplexities(docs, trusted))
+    quality.judge_quality(many, many.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic")))
+    assert taught == [many.where("pmod(xxhash64(doc_id, 'fold'), 5) > 0").count()]
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
 def test_near_duplicates_equal_all_pairs(spark, size, percent):
     rng = np.random.default_rng(size)
