@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from formbook.llm import words
 from formbook.llm.components import connected_components
+from formbook.llm.picking import maybe_in
 from formbook.llm.store import stored
 from formbook.llm.words import U64, mix
 
 TREES, DEPTH = 16, 8  #: sorted signature orders, and MinHash values in each
 LEAST_SHARED = 3  #: leading values two neighbours share at least
-MAP_BITS = 1 << 26  #: of the map that picks out texts to confirm
 REACH = 8  #: following rows of an order that a row is held against
 CLOSEST = 3  #: candidates that a set is held against first
 SALTED = 4096  #: rows with the same shingle that one task holds others against
@@ -160,20 +160,6 @@ def _shingles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
             yield pa.record_batch([pa.array(nodes, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
 
-def _maybe_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is in ``ids``, and some others, without moving a text.
-
-    Each id sets a bit of a map of fixed size, 8 MB at most, that every task gets; the more ids
-    there are, the more other rows pass.
-    """
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(MAP_BITS)) + 1
-    place = F.bitmap_bit_position(bit)
-    maps = ids.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(place).alias("bits"))
-    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = docs.withColumn("part", F.bitmap_bucket_number(bit)).join(F.broadcast(maps), "part")
-    return found.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(docs.columns)
-
-
 def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     """``a, b, apart, one, other``: the pairs whose ends lie in different components, with the components' roots."""
     for end, name in (("a", "one"), ("b", "other")):
@@ -183,7 +169,7 @@ def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _shingled(docs: DataFrame, sets: DataFrame, size: int) -> DataFrame:
     """``node, shingles`` of ``sets(node, doc_id, set_id)``, from the texts in ``docs``."""
-    texts = _maybe_in(docs, sets).join(sets.select("node", "doc_id", "set_id"), "doc_id").select("node", "set_id", "text")
+    texts = maybe_in(docs, sets).join(sets.select("node", "doc_id", "set_id"), "doc_id").select("node", "set_id", "text")
     return stored(docs.sparkSession, texts.mapInArrow(partial(_shingles, size=size), "node long, shingles array<long>").dropDuplicates(["node"]))
 
 
