@@ -35,3 +35,12 @@ def test_folds_keep_races_whole(spark):
     folds = models.race_folds(rows, 5).toPandas()
     assert len(folds) == 300 and folds.groupby("race_key").fold.nunique().max() == 1
     assert folds.groupby("fold").race_key.nunique().to_dict() == dict.fromkeys(range(5), 20)
+
+
+def test_few_rows_are_fitted_in_few_tasks(spark, monkeypatch):
+    rows = spark.range(90).select(F.concat(F.lit("r"), F.col("id") % 30).alias("race_key"), F.col("id").cast("string").alias("horse_no"))
+    assert backtests.laid_out(rows).rdd.getNumPartitions() == 1 and backtests.laid_out(rows.limit(0)).isEmpty()
+    monkeypatch.setattr(backtests, "PART_ROWS", 40)
+    parts = backtests.laid_out(rows).withColumn("part", F.spark_partition_id())
+    assert parts.rdd.getNumPartitions() == 3 and parts.count() == 90
+    assert parts.groupBy("race_key").agg(F.count_distinct("part").alias("n")).where("n > 1").isEmpty()
