@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from formbook.operators import neighbours
@@ -70,3 +71,22 @@ def test_cells_stay_small_where_many_rows_share_a_value():
     rng = np.random.default_rng(7)
     points = np.column_stack([rng.choice([1000.0, 2000.0], 4000, p=[0.7, 0.3]), rng.normal(size=4000)])
     assert np.bincount(neighbours._cells(points, neighbours._cuts(points, 4))).max() < 500
+
+
+def test_attributions_add_up_and_move_one_row_per_runner(spark):
+    rng = np.random.default_rng(9)
+    points = rng.integers(0, 4, (120, 5)).astype(float)
+    rows = [(f"r{k // 6}", f"{k % 6}", x.tolist(), float(x[0] + x[1] * x[2] > 4)) for k, x in enumerate(points)]
+    runners = spark.createDataFrame(rows, "race_key string, horse_no string, x array<double>, label double")
+    model = models._gbt(iters=3).fit(runners.select(models.array_to_vector("x").alias("features"), "label"))
+    base = [1.0, 2.0, 2.0, 0.0, 0.0]
+    found = models.attributed(runners.drop("label"), model, base, 4)
+    chance = {tuple(x): model.predictProbability(Vectors.dense(x))[1] for x in [base, *points.tolist()]}
+    got = {(r.race_key, r.horse_no): r.phi for r in found.collect()}
+    assert len(got) == len(rows)
+    for race, no, x, _ in rows:
+        phi = got[race, no]
+        assert abs(sum(phi) - (chance[tuple(x)] - chance[tuple(base)])) < 1e-9
+        assert all(p == 0 for p, own, b in zip(phi, x, base) if own == b)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and plan.count("Aggregate") == 1
