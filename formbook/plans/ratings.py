@@ -28,7 +28,7 @@ def _workdir(spark: SparkSession, source_dir: str, name: str) -> str:
     return RaceData.of(spark, source_dir).path(f"{name}_{uuid.uuid4().hex}")
 
 
-def skill_ratings_of(spark: SparkSession, sp: DataFrame, workdir: str, contests: int = 400, compact_every: int = 16) -> DataFrame:
+def skill_ratings_of(spark: SparkSession, sp: DataFrame, workdir: str, contests: int = 4000, compact_every: int = 16) -> DataFrame:
     parts = _participants(sp).withColumns({"contest": F.col("race_key"), "entity": F.col("horse_id")})
     rated = ratings.rate_contests(parts, workdir, contests, compact_every)
     return parts.join(rated, ["contest", "entity"]).select(
@@ -75,7 +75,8 @@ def conditional_ratings_of(spark: SparkSession, sp: DataFrame, conditions: DataF
     ex = parts.select("*", F.explode(items).alias("_s")).select("*", "_s.kind", "_s.value").drop("_s")
     ex = ex.filter(F.col("value").isNotNull())
     ex = ex.withColumn("contest", F.concat_ws("|", "race_key", "kind")) \
-           .withColumn("entity", F.concat_ws("|", "horse_id", "kind", "value"))
+           .withColumn("entity", F.concat_ws("|", "horse_id", "kind", "value")) \
+           .withColumn("apart", F.concat_ws("|", "kind", "value"))
     rated = ratings.rate_contests(ex, workdir)
     got = ex.join(rated, ["contest", "entity"]).groupBy(*KEY).pivot("kind", list(SCOPES)).agg(F.first("mu_before"))
     base = sp.filter(F.col("has_result") & F.col("position").isNotNull()).select(*KEY)

@@ -55,3 +55,25 @@ def test_long_tables_get_longer_periods(spark):
     got = ratings.rate_contests(races, parts, contests=1, most_periods=5)
     assert len([d for d in os.listdir(f"{parts}/rated") if d.startswith("period=")]) == 5
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_contests_rated_together_get_the_ratings_of_each_alone():
+    rng = np.random.default_rng(5)
+    for sizes in ([1], [2, 2, 1], sorted(rng.integers(1, 19, 60), reverse=True)):
+        mu, sigma = rng.normal(25, 9, (sizes[0], len(sizes))), rng.uniform(0.8, 8.4, (sizes[0], len(sizes)))
+        found = ratings.rate_rankings(mu, sigma, np.array(sizes))
+        for j, n in enumerate(sizes):
+            assert np.allclose([x[:n, j] for x in found], ratings.rate_ranking(mu[:n, j], sigma[:n, j]), rtol=0, atol=1e-9)
+
+
+def test_a_period_of_linked_contests_is_one_job(spark):
+    # made up for the test: entrants that meet others every day, which links all contests of the period
+    rows = [(f"d{day}c{c}", f"h{(c + i * day) % 30}", i, day, f"{day:02}") for day in range(12) for c in range(0, 30, 3) for i in range(3)]
+    entries = spark.createDataFrame(rows, "contest string, entity string, rank int, day int, at string")
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("linked", "linked contests")
+    try:
+        found = ratings.rate_contests(entries, tempfile.mkdtemp(prefix="ratings-"), contests=1000)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs.getJobIdsForGroup("linked")) < 20 and found.count() == entries.count()
