@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from formbook.operators import ratings, timeseries
 from formbook.plans.models import ranking_pairs
+from formbook.session import TASK_SIZE, prepare
 from formbook.streaming.upserts import current, upsert_stream
 
 
@@ -33,6 +34,13 @@ def test_a_stream_rewrites_few_rows_and_keeps_the_newest(spark):
     assert written <= 2 * 34  # 34 rows arrived
 
 
+def test_tasks_are_small_unless_the_session_sets_their_size(spark):
+    own = spark.newSession()
+    assert prepare(own).conf.get(TASK_SIZE) == "16m"
+    own.conf.set(TASK_SIZE, "32m")
+    assert prepare(own).conf.get(TASK_SIZE) == "32m"
+
+
 def test_a_long_chain_of_races_in_one_day_is_rated_in_order(spark):
     rows = [(f"r{25 - k:02}", horse, 1 + (horse == "same"), "2020-01-01", f"{k:02}") for k in range(26) for horse in ("same", f"other{k}")]
     entries = spark.createDataFrame(rows, "contest string, entity string, rank int, day string, at string")
