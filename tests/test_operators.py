@@ -4,6 +4,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from formbook.operators import ratings, timeseries
+from formbook.plans.features import eligible_runners_of
 from formbook.plans.models import ranking_pairs
 from formbook.session import TASK_SIZE, prepare
 from formbook.streaming.upserts import current, upsert_stream
@@ -41,6 +42,14 @@ def test_tasks_are_small_unless_the_session_sets_their_size(spark):
     assert prepare(own).conf.get(TASK_SIZE) == "32m"
 
 
+def test_eligibility_reads_earlier_starts_in_one_pass(spark):
+    rows = [(f"r{k}", "01", "h", f"2001-01-0{k}", None, "turf", "0", k) for k in range(1, 6)]
+    runners = spark.createDataFrame(rows, "race_key string, horse_no string, horse_id string, race_date string, start_ts timestamp_ntz, surface string, anomaly string, position int")
+    found = eligible_runners_of(runners.withColumn("race_date", F.to_date("race_date")))
+    assert sorted(r.race_key for r in found.collect()) == ["r4", "r5"]
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_long_chain_of_races_in_one_day_is_rated_in_order(spark):
     rows = [(f"r{25 - k:02}", horse, 1 + (horse == "same"), "2020-01-01", f"{k:02}") for k in range(26) for horse in ("same", f"other{k}")]
     entries = spark.createDataFrame(rows, "contest string, entity string, rank int, day string, at string")
